@@ -21,6 +21,7 @@ from creatorlens.operators.snapshots import (
     PARSE_UTC_SQL,
     RECENT_VIDEOS,
     RECENT_VIDEOS_CTE,
+    STATISTIC_VIDEO_COLUMNS,
     current_channels,
     current_videos,
     recent_videos,
@@ -64,7 +65,7 @@ def posts_per_week(k: Column, first: Column, last: Column) -> Column:
 
 def recent_channel_videos(channel_ids: DataFrame, videos: DataFrame, n: int = RECENT_VIDEOS) -> DataFrame:
     """The ``n`` most recent current videos of the given channels."""
-    cur = current_videos(videos).join(channel_ids, "channel_id", "left_semi")
+    cur = current_videos(videos, STATISTIC_VIDEO_COLUMNS).join(channel_ids, "channel_id", "left_semi")
     return recent_videos(cur, n)
 
 
@@ -109,7 +110,7 @@ def video_statistics(recent: DataFrame) -> DataFrame:
 
 def channel_video_statistics(channels: DataFrame, videos: DataFrame, n: int = RECENT_VIDEOS) -> DataFrame:
     """Video statistics of every current channel that has at least one video."""
-    ids = current_channels(channels).select("channel_id")
+    ids = channels.select("channel_id").distinct()
     return video_statistics(recent_channel_videos(ids, videos, n))
 
 
@@ -132,7 +133,7 @@ def loyalty_ratio(avg_views: Column, subscribers: Column) -> Column:
 
 def loyalty_and_bands(channels: DataFrame, videos: DataFrame, n: int = RECENT_VIDEOS) -> DataFrame:
     """Loyalty ratio, size band and engagement band of every current channel."""
-    cur = current_channels(channels)
+    cur = current_channels(channels, ("subscriber_count",))
     stats = video_statistics(recent_channel_videos(cur.select("channel_id"), videos, n))
     return cur.select("channel_id", "subscriber_count").join(stats, "channel_id", "left").select(
         "channel_id",
@@ -161,10 +162,9 @@ def creator_features(channels: DataFrame, videos: DataFrame, as_of: str = AS_OF,
 
     One row per current channel; channels without videos keep zeros (and
     er_band '0'); videos of unknown channels are ignored."""
-    cur = current_channels(channels).select(
-        "channel_id", "title", "subscriber_count", "total_views", "video_count",
-        "country", "niche", "created_at",
-    )
+    cur = current_channels(channels, (
+        "title", "subscriber_count", "total_views", "video_count", "country", "niche", "created_at",
+    )).drop("collected_at")
     stats = video_statistics(recent_channel_videos(cur.select("channel_id"), videos, n))
     joined = cur.join(stats, "channel_id", "left")
     derived = joined.select(

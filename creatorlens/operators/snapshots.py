@@ -32,20 +32,35 @@ def latest_per_key(df: DataFrame, key: str, order_col: str = "collected_at") ->
     return latest.select(*df.columns)
 
 
-def current_channels(channels: DataFrame) -> DataFrame:
-    """The latest snapshot of every channel, all columns unchanged."""
+CURRENT_VIDEO_COLUMNS = (
+    "video_id", "channel_id", "published_at", "category_id", "tags",
+    "view_count", "like_count", "comment_count", "collected_at",
+)
+# The columns every per-creator video statistic needs.
+STATISTIC_VIDEO_COLUMNS = (
+    "video_id", "channel_id", "published_at", "view_count", "like_count",
+    "comment_count", "collected_at",
+)
+
+
+def current_channels(channels: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The latest snapshot of every channel, columns unchanged.
+
+    ``columns`` prunes the snapshot before the reduction (the reduction keeps
+    whole rows, so pruning afterwards would not reach the scan)."""
+    if columns is not None:
+        keep = ["channel_id"] + [c for c in columns if c not in ("channel_id", "collected_at")] + ["collected_at"]
+        channels = channels.select(*keep)
     return latest_per_key(channels, "channel_id")
 
 
-def current_videos(videos: DataFrame) -> DataFrame:
+def current_videos(videos: DataFrame, columns: tuple[str, ...] = CURRENT_VIDEO_COLUMNS) -> DataFrame:
     """The latest snapshot of every video with ``published_at`` parsed to a
-    UTC timestamp (bad text becomes NULL).  Text-only columns are dropped."""
-    slim = videos.select(
-        "video_id", "channel_id", "published_at", "category_id", "tags",
-        "view_count", "like_count", "comment_count", "collected_at",
-    )
-    latest = latest_per_key(slim, "video_id")
-    return latest.withColumn("published_at", parse_utc(F.col("published_at")))
+    UTC timestamp (bad text becomes NULL).  Only ``columns`` are kept."""
+    latest = latest_per_key(videos.select(*columns), "video_id")
+    if "published_at" in columns:
+        latest = latest.withColumn("published_at", parse_utc(F.col("published_at")))
+    return latest
 
 
 def recent_videos(current: DataFrame, n: int = RECENT_VIDEOS) -> DataFrame:
