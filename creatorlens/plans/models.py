@@ -18,18 +18,24 @@ def fixed_ensemble(spark: SparkSession, root: str) -> ensemble.Ensemble:
     return ensemble.collect_ensemble(tree_table(spark, root))
 
 
-def encoded_creators(spark: SparkSession, root: str, creators: DataFrame | None = None) -> DataFrame:
-    """Creator features with categories coded and every feature a double."""
+def encoded_creators(spark: SparkSession, root: str, creators: DataFrame | None = None,
+                     vocab: DataFrame | None = None) -> DataFrame:
+    """Creator features with categories coded and every feature a double.
+
+    The vocabulary comes from the whole creator table unless given, so a
+    filtered subset is coded exactly like the full table."""
     creators = creators if creators is not None else creator_table(spark, root)
-    vocab = encoding.vocabulary(creators)
+    if vocab is None:
+        vocab = encoding.vocabulary(creator_table(spark, root))
     return encoding.numeric_features(encoding.encode(creators, vocab))
 
 
 def scored_creators(spark: SparkSession, root: str, creators: DataFrame | None = None,
-                    ens: ensemble.Ensemble | None = None) -> DataFrame:
-    """Every creator scored with the stored ensemble (see ``score_creators``)."""
+                    ens: ensemble.Ensemble | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Creators scored with the stored ensemble (see ``score_creators``);
+    ``keep`` lists input columns carried through (default channel_id)."""
     ens = ens or fixed_ensemble(spark, root)
-    return ensemble.score_frame(encoded_creators(spark, root, creators), ens)
+    return ensemble.score_frame(encoded_creators(spark, root, creators), ens, keep)
 
 
 def score_creators(spark: SparkSession, root: str) -> DataFrame:
