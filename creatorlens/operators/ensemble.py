@@ -241,7 +241,8 @@ walk(channel_id, model, class, tree, node) AS (
   WHERE n.feature IS NOT NULL
 ),
 leaf_sums AS (
-  SELECT w.channel_id, w.model, w.class, sum(n.log_odds) AS lo
+  SELECT w.channel_id, w.model, w.class,
+         list_sum(list(coalesce(n.log_odds, 0.0) ORDER BY w.tree)) AS lo
   FROM walk w JOIN tree_nodes n
     ON n.model = w.model AND n.class = w.class AND n.tree = w.tree AND n.node = w.node
   WHERE n.feature IS NULL
