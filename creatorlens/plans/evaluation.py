@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from creatorlens.operators import evaluation
 from creatorlens.plans.features import creator_table
 from creatorlens.plans.models import SCORED_CREATORS_CTE_SQL, scored_creators
-from creatorlens.session import run_folder
+from creatorlens.session import materialize, run_folder
 from creatorlens.sources import sinks
 
 
 def scored_set(spark: SparkSession, root: str) -> DataFrame:
-    """Every creator with its labels, niche and the ensemble's predictions."""
-    creators = creator_table(spark, root).withColumn("niche_text", F.col("niche"))
+    """Every creator with its labels, niche and the ensemble's predictions,
+    materialised once: metric jobs read it several times."""
+    full = creator_table(spark, root)
+    creators = full.withColumn("niche_text", F.col("niche"))
     keep = ["channel_id", "niche_text", "match_quality", "roi_band"]
-    return scored_creators(spark, root, creators, keep=keep).withColumnRenamed("niche_text", "niche")
+    scored = scored_creators(spark, root, creators, keep=keep, full=full).withColumnRenamed("niche_text", "niche")
+    return materialize(scored, "scored_creators")
 
 
 def confusion_matrix(spark, root): return evaluation.confusion_matrix(scored_set(spark, root))
@@ -47,11 +50,7 @@ REPORT_COLUMNS = (
 def model_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One evaluation report per run: headline metrics of both models and run
     metadata, written as one nested JSON document and returned as one row."""
-    scored = scored_set(spark, root).persist()
-    try:
-        metrics = _report_metrics(scored)
-    finally:
-        scored.unpersist()
+    metrics = _report_metrics(scored_set(spark, root))
     created = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     row = dict(metrics, features=24, created_at=created)
     document = {

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creatorlens.operators import encoding, ensemble
 from creatorlens.operators.features import CREATOR_FEATURES_CTE, FEATURE_ORDER
 from creatorlens.plans.features import creator_table
+from creatorlens.session import materialize
 from creatorlens.sources.tables import read_table
 
 
@@ -18,29 +19,40 @@ def fixed_ensemble(spark: SparkSession, root: str) -> ensemble.Ensemble:
     return ensemble.collect_ensemble(tree_table(spark, root))
 
 
+def stored_creators(spark: SparkSession, root: str) -> DataFrame:
+    """The creator feature table computed once and materialised, for jobs
+    that read it more than once (vocabulary, filters, scoring)."""
+    return materialize(creator_table(spark, root), "creators")
+
+
 def encoded_creators(spark: SparkSession, root: str, creators: DataFrame | None = None,
-                     vocab: DataFrame | None = None) -> DataFrame:
+                     vocab: DataFrame | None = None, full: DataFrame | None = None) -> DataFrame:
     """Creator features with categories coded and every feature a double.
 
-    The vocabulary comes from the whole creator table unless given, so a
-    filtered subset is coded exactly like the full table."""
-    creators = creators if creators is not None else creator_table(spark, root)
+    The vocabulary comes from the whole creator table ``full`` (computed
+    when not given), so a filtered subset is coded exactly like the table."""
+    if full is None:
+        full = creator_table(spark, root)
+    creators = creators if creators is not None else full
     if vocab is None:
-        vocab = encoding.vocabulary(creator_table(spark, root))
+        vocab = encoding.vocabulary(full)
     return encoding.numeric_features(encoding.encode(creators, vocab))
 
 
 def scored_creators(spark: SparkSession, root: str, creators: DataFrame | None = None,
-                    ens: ensemble.Ensemble | None = None, keep: list[str] | None = None) -> DataFrame:
+                    ens: ensemble.Ensemble | None = None, keep: list[str] | None = None,
+                    full: DataFrame | None = None) -> DataFrame:
     """Creators scored with the stored ensemble (see ``score_creators``);
-    ``keep`` lists input columns carried through (default channel_id)."""
+    ``keep`` lists input columns carried through (default channel_id);
+    ``full`` is the whole creator table the vocabulary comes from."""
     ens = ens or fixed_ensemble(spark, root)
-    return ensemble.score_frame(encoded_creators(spark, root, creators), ens, keep)
+    return ensemble.score_frame(encoded_creators(spark, root, creators, full=full), ens, keep)
 
 
 def score_creators(spark: SparkSession, root: str) -> DataFrame:
     """Match probability and class, ROI class probabilities and band per creator."""
-    return scored_creators(spark, root).select(*ensemble.SCORE_COLUMNS)
+    creators = stored_creators(spark, root)
+    return scored_creators(spark, root, creators, full=creators).select(*ensemble.SCORE_COLUMNS)
 
 
 def gain_importance(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creatorlens.operators import catalog, recommend
 from creatorlens.plans.features import creator_table
-from creatorlens.plans.models import scored_creators
+from creatorlens.plans.models import scored_creators, stored_creators
 from creatorlens.session import run_folder
 from creatorlens.sources import sinks
 from creatorlens.sources.tables import read_table
@@ -16,11 +16,11 @@ from creatorlens.sources.tables import read_table
 def _campaign_pairs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Matching (campaign, creator) pairs with scores; creators are filtered
     by the campaigns before they are scored."""
-    creators = creator_table(spark, root)
+    creators = stored_creators(spark, root)
     serving = catalog.serving_creators(creators)
     campaigns = read_table(spark, root, "campaigns")
     matched = recommend.matching_creators(serving, campaigns)
-    scores = scored_creators(spark, root, matched)
+    scores = scored_creators(spark, root, matched, full=creators)
     pairs = recommend.campaign_pairs(serving, campaigns).join(
         scores.select("channel_id", "match_score", "predicted_roi_band"), "channel_id"
     )
@@ -50,36 +50,38 @@ def campaign_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def niche_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     # The niche text rides along under its own name: scoring codes categories.
-    serving = catalog.serving_creators(creator_table(spark, root)).withColumn("niche_text", F.col("niche"))
-    scored = scored_creators(spark, root, serving, keep=["channel_id", "niche_text"])
+    creators = stored_creators(spark, root)
+    serving = catalog.serving_creators(creators).withColumn("niche_text", F.col("niche"))
+    scored = scored_creators(spark, root, serving, keep=["channel_id", "niche_text"], full=creators)
     return recommend.niche_leaderboard(scored.withColumnRenamed("niche_text", "niche"))
 
 
 def creator_comparison(spark: SparkSession, root: str) -> DataFrame:
-    creators = creator_table(spark, root)
+    creators = stored_creators(spark, root)
     shortlists = read_table(spark, root, "shortlists")
     named = creators.join(recommend.bounded_broadcast(shortlists.select("title").distinct()), "title", "left_semi")
-    scores = scored_creators(spark, root, named)
+    scores = scored_creators(spark, root, named, full=creators)
     return recommend.compare_shortlists(shortlists, creators, scores)
 
 
 def creator_profile_lookup(spark: SparkSession, root: str) -> DataFrame:
-    creators = creator_table(spark, root)
+    creators = stored_creators(spark, root)
     titles = read_table(spark, root, "shortlists").select("title")
     named = creators.join(recommend.bounded_broadcast(titles.distinct()), "title", "left_semi")
-    scores = scored_creators(spark, root, named)
+    scores = scored_creators(spark, root, named, full=creators)
     return recommend.creator_profiles(titles, creators, scores)
 
 
 def attach_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Creator rows with the rule match label and the model's predictions in
     their own columns (the stored rule ROI band is dropped)."""
-    creators = creator_table(spark, root).drop("roi_band")
-    return scored_creators(spark, root, creators, keep=["channel_id", "match_quality"]).select(
+    full = stored_creators(spark, root)
+    creators = full.drop("roi_band")
+    return scored_creators(spark, root, creators, keep=["channel_id", "match_quality"], full=full).select(
         "channel_id", "match_quality", "match_score", "predicted_roi_band"
     )
 
 
 def creator_report(spark: SparkSession, root: str) -> DataFrame:
-    creators = creator_table(spark, root)
-    return recommend.creator_report(creators, scored_creators(spark, root, creators))
+    creators = stored_creators(spark, root)
+    return recommend.creator_report(creators, scored_creators(spark, root, creators, full=creators))

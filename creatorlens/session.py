@@ -59,3 +59,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "creatorlens", job, uuid.uuid4().hex)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet below the session's shared checkpoint folder
+    and return the table read back.
+
+    Used where a job reads one intermediate several times: the plan runs
+    once, later reads are plain scans, and a lost executor costs a re-read
+    rather than a recomputation of the whole lineage."""
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
