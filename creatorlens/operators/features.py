@@ -27,7 +27,7 @@ from creatorlens.operators.snapshots import (
     recent_videos,
 )
 
-# Reference instant for channel age: ages are measured up to this moment.
+# Instant up to which channel ages are measured.
 AS_OF = "2027-01-01T00:00:00Z"
 
 # The 24 model features in training order, as they follow the merge order of

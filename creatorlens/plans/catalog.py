@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creatorlens.operators import catalog
-from creatorlens.plans.features import creator_table
+from creatorlens.plans.features import stored_creators
 from creatorlens.session import run_folder
 from creatorlens.sources import seeds, sinks
 from creatorlens.sources.tables import read_table
@@ -45,20 +45,20 @@ def micro_creators(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serving_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.serving_catalog(creator_table(spark, root))
+    return catalog.serving_catalog(stored_creators(spark, root))
 
 
 def catalog_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.catalog_kpis(catalog.serving_catalog(creator_table(spark, root)))
+    return catalog.catalog_kpis(catalog.serving_catalog(stored_creators(spark, root)))
 
 
 def catalog_facets(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.catalog_facets(catalog.serving_catalog(creator_table(spark, root)))
+    return catalog.catalog_facets(catalog.serving_catalog(stored_creators(spark, root)))
 
 
 def feature_summary(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.feature_summary(creator_table(spark, root))
+    return catalog.feature_summary(stored_creators(spark, root))
 
 
 def insight_flags(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.insight_flags(creator_table(spark, root))
+    return catalog.insight_flags(stored_creators(spark, root))

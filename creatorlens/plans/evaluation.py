@@ -8,20 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.operators import evaluation
-from creatorlens.plans.features import creator_table
+from creatorlens.plans.features import stored_creators
 from creatorlens.plans.models import SCORED_CREATORS_CTE_SQL, scored_creators
-from creatorlens.session import materialize, run_folder
+from creatorlens.session import materialize_versioned, run_folder
+from creatorlens.sources.tables import table_path
 from creatorlens.sources import sinks
 
 
 def scored_set(spark: SparkSession, root: str) -> DataFrame:
     """Every creator with its labels, niche and the ensemble's predictions,
-    materialised once: metric jobs read it several times."""
-    full = creator_table(spark, root)
-    creators = full.withColumn("niche_text", F.col("niche"))
-    keep = ["channel_id", "niche_text", "match_quality", "roi_band"]
-    scored = scored_creators(spark, root, creators, keep=keep, full=full).withColumnRenamed("niche_text", "niche")
-    return materialize(scored, "scored_creators")
+    materialised once per version of the inputs: metric jobs read it
+    several times."""
+    def build():
+        full = stored_creators(spark, root)
+        creators = full.withColumn("niche_text", F.col("niche"))
+        keep = ["channel_id", "niche_text", "match_quality", "roi_band"]
+        return scored_creators(spark, root, creators, keep=keep, full=full).withColumnRenamed("niche_text", "niche")
+
+    inputs = [table_path(root, t) for t in ("channels", "videos", "tree_nodes")]
+    return materialize_versioned(spark, build, "scored_creators", inputs)
 
 
 def confusion_matrix(spark, root): return evaluation.confusion_matrix(scored_set(spark, root))

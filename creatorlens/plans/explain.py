@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from creatorlens.operators import ensemble as ens_ops
 from creatorlens.operators import explain
 from creatorlens.operators.features import FEATURE_ORDER
-from creatorlens.plans.features import creator_table
-from creatorlens.plans.models import encoded_creators, fixed_ensemble, scored_creators, stored_creators
+from creatorlens.plans.features import stored_creators
+from creatorlens.plans.models import encoded_creators, fixed_ensemble, scored_creators
 from creatorlens.session import materialize, run_folder
 from creatorlens.sources import sinks
 
@@ -17,7 +17,7 @@ from creatorlens.sources import sinks
 def attributions(spark: SparkSession, root: str, groups=None, creators: DataFrame | None = None,
                  ens: ens_ops.Ensemble | None = None) -> DataFrame:
     """Long attribution table for every creator (all groups unless given)."""
-    full = creators if creators is not None else creator_table(spark, root)
+    full = creators if creators is not None else stored_creators(spark, root)
     encoded = encoded_creators(spark, root, full, full=full)
     return explain.attribution_table(encoded, ens or fixed_ensemble(spark, root), list(FEATURE_ORDER), groups)
 
@@ -67,7 +67,7 @@ def shap_insights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explain_sample(spark: SparkSession, root: str) -> DataFrame:
-    return explain.explain_sample(creator_table(spark, root))
+    return explain.explain_sample(stored_creators(spark, root))
 
 
 def shap_analysis_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

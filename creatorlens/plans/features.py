@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creatorlens.operators import features, labels, snapshots
-from creatorlens.session import run_folder
-from creatorlens.sources.tables import read_table
+from creatorlens.session import materialize_versioned, run_folder
+from creatorlens.sources.tables import read_table, table_path
 from creatorlens.sources import sinks
 
 
@@ -50,6 +50,13 @@ def creator_table(spark: SparkSession, root: str, as_of: str = features.AS_OF) -
     return features.creator_features(*_tables(spark, root), as_of=as_of)
 
 
+def stored_creators(spark: SparkSession, root: str) -> DataFrame:
+    """The creator feature table, materialised once per version of the
+    channel and video tables and read by the jobs that need it."""
+    inputs = [table_path(root, "channels"), table_path(root, "videos")]
+    return materialize_versioned(spark, lambda: creator_table(spark, root), "creators", inputs)
+
+
 def creator_feature_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Compute the 28-column creator feature table, write it as Parquet and
     return the written table."""
@@ -60,9 +67,9 @@ def creator_feature_build(spark: SparkSession, root: str, out_dir: str | None =
 
 def match_votes(spark: SparkSession, root: str) -> DataFrame:
     """The five rule votes and the match label of every creator."""
-    return labels.match_votes(creator_table(spark, root))
+    return labels.match_votes(stored_creators(spark, root))
 
 
 def roi_points(spark: SparkSession, root: str) -> DataFrame:
     """Rule points and the ROI band of every creator."""
-    return labels.roi_points_table(creator_table(spark, root))
+    return labels.roi_points_table(stored_creators(spark, root))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creatorlens.operators import encoding, ensemble
 from creatorlens.operators.features import CREATOR_FEATURES_CTE, FEATURE_ORDER
-from creatorlens.plans.features import creator_table
-from creatorlens.session import materialize
+from creatorlens.plans.features import creator_table, stored_creators
 from creatorlens.sources.tables import read_table
 
 
@@ -19,12 +18,6 @@ def fixed_ensemble(spark: SparkSession, root: str) -> ensemble.Ensemble:
     return ensemble.collect_ensemble(tree_table(spark, root))
 
 
-def stored_creators(spark: SparkSession, root: str) -> DataFrame:
-    """The creator feature table computed once and materialised, for jobs
-    that read it more than once (vocabulary, filters, scoring)."""
-    return materialize(creator_table(spark, root), "creators")
-
-
 def encoded_creators(spark: SparkSession, root: str, creators: DataFrame | None = None,
                      vocab: DataFrame | None = None, full: DataFrame | None = None) -> DataFrame:
     """Creator features with categories coded and every feature a double.
@@ -32,7 +25,7 @@ def encoded_creators(spark: SparkSession, root: str, creators: DataFrame | None
     The vocabulary comes from the whole creator table ``full`` (computed
     when not given), so a filtered subset is coded exactly like the table."""
     if full is None:
-        full = creator_table(spark, root)
+        full = stored_creators(spark, root)
     creators = creators if creators is not None else full
     if vocab is None:
         vocab = encoding.vocabulary(full)
@@ -62,7 +55,7 @@ def gain_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_features(spark: SparkSession, root: str) -> DataFrame:
     """The category vocabulary of the creator feature table."""
-    return encoding.vocabulary(creator_table(spark, root))
+    return encoding.vocabulary(stored_creators(spark, root))
 
 
 # DuckDB prefix defining `creators`, `vocab`, `enc_long`, `walk` and `scores`.

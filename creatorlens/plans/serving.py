@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.operators import catalog, recommend
-from creatorlens.plans.features import creator_table
-from creatorlens.plans.models import scored_creators, stored_creators
+from creatorlens.plans.features import stored_creators
+from creatorlens.plans.models import scored_creators
 from creatorlens.session import run_folder
 from creatorlens.sources import sinks
 from creatorlens.sources.tables import read_table

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from creatorlens.operators import encoding, ensemble, evaluation, explain, training
 from creatorlens.operators.features import FEATURE_ORDER
-from creatorlens.plans.features import creator_table
-from creatorlens.plans.models import fixed_ensemble, stored_creators, tree_table
+from creatorlens.plans.features import stored_creators
+from creatorlens.plans.models import fixed_ensemble, tree_table
 from creatorlens.session import checkpoint_root, materialize, run_folder
 from creatorlens.sources import bundle, sinks
 from creatorlens.sources.tables import table_path
@@ -132,7 +132,7 @@ def load_trained_ensemble(spark: SparkSession, trained: Trained) -> tuple[ensemb
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
-    return training.class_weights(creator_table(spark, root))
+    return training.class_weights(stored_creators(spark, root))
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +183,7 @@ def _trained_pair(spark, root):
 def trained_creator_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Every creator scored by the freshly trained match and ROI models."""
     ens, vocab = _trained_pair(spark, root)
-    encoded = _encoded(creator_table(spark, root), vocab)
+    encoded = _encoded(stored_creators(spark, root), vocab)
     return ensemble.score_frame(encoded, ens).select("channel_id", "match_score", "roi_probs", "predicted_roi_band")
 
 
@@ -191,7 +191,7 @@ def trained_model_attributions(spark: SparkSession, root: str) -> DataFrame:
     """Tree Shapley attributions of the trained models: the most influential
     features per model (mean |attribution|), with a neutral insight each."""
     ens, vocab = _trained_pair(spark, root)
-    encoded = _encoded(creator_table(spark, root), vocab)
+    encoded = _encoded(stored_creators(spark, root), vocab)
     attr = explain.attribution_table(encoded, ens, list(FEATURE_ORDER))
     return explain.shap_insights(explain.shap_importance(attr))
 

@@ -72,3 +72,39 @@ def materialize(df, name: str):
     path = run_folder(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def input_version(paths: list[str]) -> str | None:
+    """A version tag of input files (size and modification time), or None
+    when a path cannot be inspected locally (then nothing is reused)."""
+    import hashlib
+
+    parts = []
+    for path in paths:
+        if "://" in path and not path.startswith("file://"):
+            return None
+        local = path[len("file://"):] if path.startswith("file://") else path
+        try:
+            st = os.stat(local)
+        except OSError:
+            return None
+        parts.append(f"{os.path.abspath(local)}:{st.st_size}:{int(st.st_mtime)}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def materialize_versioned(spark, build, name: str, inputs: list[str]):
+    """The table ``build()`` computes from ``inputs``, written once per
+    version of the inputs below the checkpoint folder and read back by
+    later jobs while the inputs are unchanged (like a stored feature table
+    that downstream jobs read instead of recomputing)."""
+    version = input_version(inputs)
+    if version is None:
+        return materialize(build(), name)
+    path = os.path.join(checkpoint_root(spark), "creatorlens", "versions", name, version)
+    try:
+        table = spark.read.parquet(path)
+        table.schema
+        return table
+    except Exception:
+        build().write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)

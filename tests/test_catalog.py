@@ -46,9 +46,16 @@ def test_seed_folder_reader(spark, tmp_path):
         "UC1,Other,GB,bad,1,1,1\r\n"
         "UC3,Life,NA,2019-02-30T00:00:00Z,3000,30,3\r\n"
     )
+    # A third made-up topic with another column order and no view count.
+    (tmp_path / "Gaming.csv").write_text(
+        "title,channelId,subscriberCount,country,publishedAt,videoCount\r\n"
+        "Play,UC4,2000,DE,2022-01-01T00:00:00Z,9\r\n"
+    )
     (tmp_path / "notes.txt").write_text("not a seed file")
     got = {r["channel_id"]: r for r in jobs.seed_folder_catalog(spark, str(tmp_path)).collect()}
-    assert sorted(got) == ["UC1", "UC2", "UC3"]
+    assert sorted(got) == ["UC1", "UC2", "UC3", "UC4"]
+    assert got["UC4"]["title"] == "Play" and got["UC4"]["subscriber_count"] == 2000
+    assert got["UC4"]["view_count"] is None and got["UC4"]["niche"] == "gaming"
     assert got["UC1"]["title"] == " Money Talk " and got["UC1"]["source_file"] == "Finance"
     assert got["UC1"]["subscriber_count"] == 12000 and got["UC1"]["niche"] == "finance"
     assert got["UC2"]["country"] is None and got["UC2"]["subscriber_count"] is None

@@ -7,6 +7,7 @@ from creatorlens.operators import ensemble, explain
 from creatorlens.operators.features import FEATURE_ORDER
 from creatorlens.plans import explain as jobs
 from creatorlens.plans import models
+from creatorlens.plans.features import creator_table
 
 COLS = ["model", "class", "tree", "node", "feature", "threshold", "left", "right", "cover", "gain", "log_odds"]
 
@@ -109,7 +110,7 @@ def test_waterfall_ends_at_log_odds(spark, sf001):
 
 def test_explain_sample_is_stable(spark, sf001):
     a = {r[0] for r in jobs.explain_sample(spark, sf001).collect()}
-    creators = jobs.creator_table(spark, sf001).repartition(11)
+    creators = creator_table(spark, sf001).repartition(11)
     b = {r[0] for r in explain.explain_sample(creators).collect()}
     n = creators.count()
     assert a == b and len(a) == min(500, n)
