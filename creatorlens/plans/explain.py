@@ -9,7 +9,9 @@ from creatorlens.operators import ensemble as ens_ops
 from creatorlens.operators import explain
 from creatorlens.operators.features import FEATURE_ORDER
 from creatorlens.plans.features import stored_creators
-from creatorlens.plans.models import encoded_creators, fixed_ensemble, scored_creators
+from creatorlens.operators import encoding
+from creatorlens.plans.models import encoded_creators, fixed_ensemble, scored_creators, tree_table
+from creatorlens.sources import bundle
 from creatorlens.session import materialize, run_folder
 from creatorlens.sources import sinks
 
@@ -76,8 +78,13 @@ def shap_analysis_run(spark: SparkSession, root: str, out_dir: str | None = None
     five most influential features per model with an insight each."""
     path = out_dir or run_folder(spark, "shap_analysis")
     creators = stored_creators(spark, root)
-    ens = fixed_ensemble(spark, root)
-    attr = attributions(spark, root, creators=creators, ens=ens)
+    # The ensemble is explained from its saved bundle, as any later run would.
+    bundle_path = f"{path}/bundle"
+    bundle.save_bundle(tree_table(spark, root), list(FEATURE_ORDER), encoding.vocabulary(creators), bundle_path)
+    trees, features, vocab = bundle.load_bundle(spark, bundle_path)
+    ens = ens_ops.collect_ensemble(trees)
+    encoded = encoding.numeric_features(encoding.encode(creators, vocab), tuple(features))
+    attr = explain.attribution_table(encoded, ens, features)
     sinks.write_parquet(attr, f"{path}/attributions", partition_by=["model", "class"])
     attr = spark.read.parquet(f"{path}/attributions")
     importance = explain.shap_importance(attr)
