@@ -20,7 +20,7 @@ def attributions(spark: SparkSession, root: str, groups=None, creators: DataFram
                  ens: ens_ops.Ensemble | None = None) -> DataFrame:
     """Long attribution table for every creator (all groups unless given)."""
     full = creators if creators is not None else stored_creators(spark, root)
-    encoded = encoded_creators(spark, root, full, full=full)
+    encoded = encoded_creators(spark, root, full)
     return explain.attribution_table(encoded, ens or fixed_ensemble(spark, root), list(FEATURE_ORDER), groups)
 
 
@@ -53,9 +53,9 @@ def _top_creator(scores: DataFrame) -> DataFrame:
 def shap_waterfall(spark: SparkSession, root: str) -> DataFrame:
     creators = stored_creators(spark, root)
     ens = fixed_ensemble(spark, root)
-    top = _top_creator(scored_creators(spark, root, creators, ens=ens, full=creators))
+    top = _top_creator(scored_creators(spark, root, creators, ens=ens))
     chosen = creators.join(top, "channel_id", "left_semi")
-    encoded = encoded_creators(spark, root, chosen, full=creators)
+    encoded = encoded_creators(spark, root, chosen)
     attr = explain.attribution_table(encoded, ens, list(FEATURE_ORDER), [("match", 1)])
     return explain.shap_waterfall(attr, top).select("channel_id", "step", "feature", "feature_value", "shap", "cumulative")
 
@@ -91,7 +91,7 @@ def shap_analysis_run(spark: SparkSession, root: str, out_dir: str | None = None
     sinks.write_parquet(importance, f"{path}/importance")
     importance = spark.read.parquet(f"{path}/importance")
     sinks.write_parquet(explain.shap_dependence(attr, importance), f"{path}/dependence")
-    top = _top_creator(scored_creators(spark, root, creators, ens=ens, full=creators))
+    top = _top_creator(scored_creators(spark, root, creators, ens=ens))
     sinks.write_parquet(explain.shap_waterfall(attr, top), f"{path}/waterfall")
     insights = explain.shap_insights(importance)
     sinks.write_parquet(insights, f"{path}/insights")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from creatorlens.operators import encoding, ensemble
 from creatorlens.operators.features import CREATOR_FEATURES_CTE, FEATURE_ORDER
 from creatorlens.plans.features import creator_table, stored_creators
-from creatorlens.sources.tables import read_table
+from creatorlens.session import materialize, materialize_versioned
+from creatorlens.sources.tables import read_table, table_path
 
 
 def tree_table(spark: SparkSession, root: str) -> DataFrame:
@@ -18,17 +19,24 @@ def fixed_ensemble(spark: SparkSession, root: str) -> ensemble.Ensemble:
     return ensemble.collect_ensemble(tree_table(spark, root))
 
 
+def stored_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """The category vocabulary of the whole creator table, materialised once
+    per version of the inputs (one pass instead of one per category)."""
+    inputs = [table_path(root, "channels"), table_path(root, "videos")]
+    return materialize_versioned(spark, lambda: encoding.vocabulary(stored_creators(spark, root)), "vocabulary", inputs)
+
+
 def encoded_creators(spark: SparkSession, root: str, creators: DataFrame | None = None,
                      vocab: DataFrame | None = None, full: DataFrame | None = None) -> DataFrame:
     """Creator features with categories coded and every feature a double.
 
-    The vocabulary comes from the whole creator table ``full`` (computed
-    when not given), so a filtered subset is coded exactly like the table."""
-    if full is None:
-        full = stored_creators(spark, root)
-    creators = creators if creators is not None else full
+    The vocabulary comes from the whole creator table (``full`` when given,
+    else the stored table), so a filtered subset is coded exactly like the
+    table."""
     if vocab is None:
-        vocab = encoding.vocabulary(full)
+        vocab = stored_vocabulary(spark, root) if full is None else materialize(encoding.vocabulary(full), "vocabulary")
+    if creators is None:
+        creators = full if full is not None else stored_creators(spark, root)
     return encoding.numeric_features(encoding.encode(creators, vocab))
 
 
@@ -45,7 +53,7 @@ def scored_creators(spark: SparkSession, root: str, creators: DataFrame | None =
 def score_creators(spark: SparkSession, root: str) -> DataFrame:
     """Match probability and class, ROI class probabilities and band per creator."""
     creators = stored_creators(spark, root)
-    return scored_creators(spark, root, creators, full=creators).select(*ensemble.SCORE_COLUMNS)
+    return scored_creators(spark, root, creators).select(*ensemble.SCORE_COLUMNS)
 
 
 def gain_importance(spark: SparkSession, root: str) -> DataFrame:
