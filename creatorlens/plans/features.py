@@ -61,7 +61,7 @@ def creator_feature_build(spark: SparkSession, root: str, out_dir: str | None =
     """Compute the 28-column creator feature table, write it as Parquet and
     return the written table."""
     path = out_dir or run_folder(spark, "creator_features")
-    sinks.write_parquet(creator_table(spark, root), path)
+    sinks.write_parquet(stored_creators(spark, root), path)
     return spark.read.parquet(path)
 
 

@@ -94,13 +94,15 @@ def input_version(paths: list[str]) -> str | None:
 
 def materialize_versioned(spark, build, name: str, inputs: list[str]):
     """The table ``build()`` computes from ``inputs``, written once per
-    version of the inputs below the checkpoint folder and read back by
-    later jobs while the inputs are unchanged (like a stored feature table
-    that downstream jobs read instead of recomputing)."""
+    version of the inputs and per Spark application below the checkpoint
+    folder, and read back by the application's later jobs while the inputs
+    are unchanged (like a stored feature table that downstream jobs read
+    instead of recomputing)."""
     version = input_version(inputs)
     if version is None:
         return materialize(build(), name)
-    path = os.path.join(checkpoint_root(spark), "creatorlens", "versions", name, version)
+    app = spark.sparkContext.applicationId
+    path = os.path.join(checkpoint_root(spark), "creatorlens", "versions", name, app, version)
     try:
         table = spark.read.parquet(path)
         table.schema
