@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creatorlens.functions.parsing import ISO_UTC_PATTERN, parse_utc
+from creatorlens.operators.evaluation import exact_quantiles
 from creatorlens.operators.snapshots import current_channels, current_videos
 from creatorlens.sources import payloads as landed
 
@@ -132,15 +133,24 @@ def collection_summary(channels: DataFrame, videos: DataFrame) -> DataFrame:
         F.sum("_videos").alias("videos"),
         F.min("subscriber_count").alias("subs_min"),
         F.max("subscriber_count").alias("subs_max"),
-        F.median("subscriber_count").alias("subs_median"),
         F.grouping_id().alias("_g"),
-    )
-    return agg.select(
+    ).select(
         F.when(F.col("_g") == 1, "all").otherwise("niche").alias("scope"),
         F.when(F.col("_g") == 1, F.lit(None)).otherwise(F.col("niche")).cast("string").alias("niche"),
         "channels", F.col("videos").cast("bigint").alias("videos"),
         (F.col("videos") / F.greatest(F.col("channels"), F.lit(1))).alias("videos_per_channel"),
-        "subs_min", "subs_max", F.col("subs_median").cast("double").alias("subs_median"),
+        "subs_min", "subs_max",
+    )
+    # Exact medians without gathering a niche's values into one task.
+    per_niche = exact_quantiles(rows, "subscriber_count", [0.5], ["niche"]).select(
+        F.lit("niche").alias("_scope"), F.col("niche").alias("_niche"), "quantile")
+    overall = exact_quantiles(rows, "subscriber_count", [0.5]).select(
+        F.lit("all").alias("_scope"), F.lit(None).cast("string").alias("_niche"), "quantile")
+    medians = per_niche.unionByName(overall)
+    cond = (agg["scope"] == medians["_scope"]) & agg["niche"].eqNullSafe(medians["_niche"])
+    return agg.join(medians, cond, "left").select(
+        "scope", "niche", "channels", "videos", "videos_per_channel", "subs_min", "subs_max",
+        F.col("quantile").alias("subs_median"),
     )
 
 
@@ -148,15 +158,17 @@ def subscriber_profile(channels: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of
     the current subscriber counts."""
     s = F.col("subscriber_count")
-    q = F.percentile(s, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    agg = current_channels(channels, ("subscriber_count",)).filter(s.isNotNull()).agg(
+    cur = current_channels(channels, ("subscriber_count",)).filter(s.isNotNull())
+    agg = cur.agg(
         F.count(s).alias("count"), F.avg(s).alias("mean"), F.stddev_samp(s).alias("stddev"),
-        F.min(s).alias("min"), q.alias("_q"), F.max(s).alias("max"),
+        F.min(s).alias("min"), F.max(s).alias("max"), F.lit(1).alias("_k"),
     )
-    return agg.select(
-        "count", "mean", "stddev", "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max",
+    # Quartiles are exact and distributed; the three one-row results meet on
+    # a constant key.
+    q = exact_quantiles(cur, "subscriber_count", [0.25, 0.5, 0.75]).groupBy(F.lit(1).alias("_k")).agg(
+        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n) for p, n in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
     )
+    return agg.join(q, "_k", "left").select("count", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 
 
 def subscriber_histogram(channels: DataFrame, bins: int = 30) -> DataFrame:

@@ -143,9 +143,14 @@ def running_totals(df: DataFrame, score: str, sums: list[str], groups: list[str]
         *[F.sum(f"_b_{c}").over(whole).alias(f"tot_{c}") for c in sums],
     )
     within = Window.partitionBy(*groups, "_bucket").orderBy(s.desc()).rowsBetween(Window.unboundedPreceding, 0)
-    joined = tagged.join(offsets, [*groups, "_bucket"], "inner")
+    # Group keys match null-safely: a NULL group is a group of its own.
+    off = offsets.select(*[F.col(g).alias(f"_g_{g}") for g in groups], *[c for c in offsets.columns if c not in groups])
+    cond = tagged["_bucket"] == off["_bucket"]
+    for g in groups:
+        cond = cond & tagged[g].eqNullSafe(off[f"_g_{g}"])
+    joined = tagged.join(off, cond, "inner").drop(off["_bucket"])
     return joined.select(
-        *[c for c in df.columns],
+        *[tagged[c] for c in df.columns],
         *[(F.sum(c).over(within) + F.col(f"_o_{c}")).alias(f"cum_{c}") for c in sums],
         *[f"tot_{c}" for c in sums],
     )
@@ -496,3 +501,38 @@ MATCH_EVAL_BY_NICHE_SELECT = """, na AS (
 SELECT s.niche, count(*) AS rows, count(*) FILTER (WHERE match_quality = 1) AS positives,
        avg((predicted_match = match_quality)::INT::DOUBLE) AS accuracy, max(na.roc_auc) AS roc_auc
 FROM scored s LEFT JOIN na USING (niche) GROUP BY s.niche"""
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: list[float], groups: list[str] | None = None) -> DataFrame:
+    """Exact quantiles with linear interpolation between order statistics
+    (position p * (n - 1) from 0), per group, NULLs ignored.
+
+    Fully distributed: rows are counted per distinct value, the values get
+    bucketed running totals (their rank ranges), and each distinct value
+    checks itself against the two order statistics every p needs, so no
+    group's values are ever gathered into one task.  Returns (groups, p,
+    quantile)."""
+    groups = groups or []
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*groups, F.col(value).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_cnt")
+    )
+    run = running_totals(counts, "_v", ["_cnt"], groups)
+    # Values are ranked descending by the running sums: rows of value v hold
+    # ascending 0-based ranks [n - cum(v), n - cum(v) + cnt(v) - 1].
+    lo_rank = F.col("tot__cnt") - F.col("cum__cnt")
+    hi_rank = lo_rank + F.col("_cnt") - 1
+    ps = F.array(*[F.lit(float(p)) for p in probs])
+    hits = run.select(*groups, "_v", lo_rank.alias("_lo"), hi_rank.alias("_hi"), "tot__cnt",
+                      F.explode(ps).alias("p"))
+    pos = F.col("p") * (F.col("tot__cnt") - 1)
+    k0, k1 = F.floor(pos), F.ceil(pos)
+    picked = hits.select(
+        *groups, "p", pos.alias("_pos"), k0.alias("_k0"),
+        F.when((k0 >= F.col("_lo")) & (k0 <= F.col("_hi")), F.col("_v")).alias("_a"),
+        F.when((k1 >= F.col("_lo")) & (k1 <= F.col("_hi")), F.col("_v")).alias("_b"),
+    ).filter(F.col("_a").isNotNull() | F.col("_b").isNotNull())
+    agg = picked.groupBy(*groups, "p").agg(
+        F.max("_a").alias("_a"), F.max("_b").alias("_b"), F.first("_pos").alias("_pos"), F.first("_k0").alias("_k0")
+    )
+    a, b = F.col("_a").cast("double"), F.col("_b").cast("double")
+    return agg.select(*groups, "p", (a + (F.col("_pos") - F.col("_k0")) * (b - a)).alias("quantile"))

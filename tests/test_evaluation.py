@@ -85,3 +85,20 @@ def test_running_totals_match_a_global_window(spark):
         assert tpr == pytest.approx(sum(1 for y, s in pairs if y == 1 and s >= t) / P)
         assert fpr == pytest.approx(sum(1 for y, s in pairs if y == 0 and s >= t) / N)
     assert len(got) == len({s for _, s in pairs})
+
+
+def test_exact_quantiles_match_numpy(spark):
+    """Distributed exact quantiles equal NumPy's linear interpolation, with
+    ties, NULL values, a NULL group and one group holding most rows."""
+    import random
+    import numpy as np
+    rnd = random.Random(11)
+    rows = [("hot", float(rnd.randint(0, 50))) for _ in range(2000)]
+    rows += [("small", float(v)) for v in (5, 1, 3)] + [("one", 7.0), (None, 2.0), (None, 4.0), ("hot", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = {(r["g"], r["p"]): r["quantile"] for r in ev.exact_quantiles(df, "v", probs, ["g"]).collect()}
+    for g in ("hot", "small", "one", None):
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        for p in probs:
+            assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)))
