@@ -311,3 +311,6 @@ VIDEO_QUARANTINE_SQL = """WITH rows AS (
 )
 SELECT video_id, collected_at, channel_id, list_filter(r, lambda x: x IS NOT NULL) AS reasons FROM flagged
 WHERE len(list_filter(r, lambda x: x IS NOT NULL)) > 0""".format(p=PARSE_UTC_SQL.format("published_at"))
+
+VIDEO_QUARANTINE_COUNTS_SQL = "WITH q AS (" + VIDEO_QUARANTINE_SQL + """)
+SELECT reason, count(*) AS rows FROM (SELECT unnest(reasons) AS reason FROM q) GROUP BY reason"""
