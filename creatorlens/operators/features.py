@@ -64,9 +64,14 @@ def posts_per_week(k: Column, first: Column, last: Column) -> Column:
 
 
 def recent_channel_videos(channel_ids: DataFrame, videos: DataFrame, n: int = RECENT_VIDEOS) -> DataFrame:
-    """The ``n`` most recent current videos of the given channels."""
-    cur = current_videos(videos, STATISTIC_VIDEO_COLUMNS).join(channel_ids, "channel_id", "left_semi")
-    return recent_videos(cur, n)
+    """The ``n`` most recent current videos of the given channels.
+
+    The per-channel limit comes before the join with the channel ids: its
+    partial form then runs before the shuffle on channel_id, so a channel
+    with a huge share of all videos ships at most ``n`` rows per task (a
+    join first would shuffle every row of that channel to one task)."""
+    cur = current_videos(videos, STATISTIC_VIDEO_COLUMNS)
+    return recent_videos(cur, n).join(channel_ids, "channel_id", "left_semi")
 
 
 def video_statistics(recent: DataFrame) -> DataFrame:
