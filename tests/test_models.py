@@ -73,3 +73,10 @@ def test_scores_do_not_depend_on_partitioning(spark, sf001):
     b = b.sort_values("channel_id").reset_index(drop=True)
     assert np.allclose(a["match_log_odds"], b["match_log_odds"], atol=0, rtol=1e-12)
     assert (a["predicted_roi_band"] == b["predicted_roi_band"]).all()
+
+
+def test_bundle_roundtrip_keeps_scores(spark, sf001):
+    from creatorlens.plans import training as training_jobs
+    a = jobs.score_creators(spark, sf001).select("channel_id", "match_score", "predicted_roi_band")
+    b = training_jobs.model_bundle_roundtrip(spark, sf001)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
