@@ -17,7 +17,9 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write a table as CSV with a header; array columns are written as JSON text."""
+    """Write a table as CSV with a header; array columns are written as JSON
+    text and text keeps its outer white space (the CSV writer trims it by
+    default)."""
     from pyspark.sql import functions as F
     from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -26,7 +28,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
         if isinstance(f.dataType, (ArrayType, MapType, StructType)) else F.col(f.name)
         for f in df.schema.fields
     ]
-    df.select(*cols).write.mode(mode).option("header", True).csv(path)
+    (df.select(*cols).write.mode(mode).option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
