@@ -53,5 +53,5 @@ def refresh_once(spark: SparkSession, folder: str, stored: DataFrame, old_channe
     except Exception:
         pass
     merged = refresh(stored, old_channels, old_videos, new_channels, new_videos)
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

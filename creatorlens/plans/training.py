@@ -14,6 +14,7 @@ import datetime as dt
 import hashlib
 import json
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +59,13 @@ def train(spark: SparkSession, root: str, kind: str, params: training.BoostingPa
     """Train (or load the stored result of training) one model."""
     params = params or training.BoostingParams()
     # checkpoint_root also registers the folder MLlib checkpoints into.
-    folder = os.path.join(checkpoint_root(spark), "creatorlens", "trained", _fingerprint(root, params, balanced), kind)
-    if bundle.bundle_exists(spark, os.path.join(folder, "bundle")):
-        meta = spark.read.json(os.path.join(folder, "meta")).first()
-        return Trained(kind, folder, int(meta["rounds"]))
+    models = os.path.join(checkpoint_root(spark), "creatorlens", "trained", _fingerprint(root, params, balanced), kind)
+    done = _completed_attempt(spark, models)
+    if done is not None:
+        return done
+    # Each attempt writes into a folder of its own; a completed attempt is
+    # marked by its meta record, written last.
+    folder = os.path.join(models, f"attempt={uuid.uuid4().hex}")
     started = dt.datetime.now(dt.timezone.utc)
     label, classes = MODEL_LABELS[kind]
     creators = stored_creators(spark, root)
@@ -89,16 +93,28 @@ def train(spark: SparkSession, root: str, kind: str, params: training.BoostingPa
     test = encoded.join(split.filter(F.col("split") == "test").select("channel_id"), "channel_id", "left_semi")
     preds = ensemble.score_frame(test, ens, ["channel_id", label])
     sinks.write_parquet(preds, os.path.join(folder, "test_predictions"))
-    spark.createDataFrame(curve.assign(best=curve["best"].astype(bool))).write.mode("overwrite").parquet(
+    spark.createDataFrame(curve.assign(best=curve["best"].astype(bool))).write.parquet(
         os.path.join(folder, "curve")
     )
     sinks.write_parquet(ensemble.gain_importance(trees, FEATURE_ORDER), os.path.join(folder, "gain_importance"))
     bundle.save_bundle(trees, list(FEATURE_ORDER), vocab, os.path.join(folder, "bundle"))
     _write_report(spark, kind, folder, params, rounds, split, started)
-    spark.createDataFrame([(rounds,)], "rounds int").write.mode("overwrite").json(os.path.join(folder, "meta"))
+    spark.createDataFrame([(rounds, folder)], "rounds int, folder string").write.json(os.path.join(folder, "meta"))
     return Trained(kind, folder, rounds)
 
 
+def _completed_attempt(spark: SparkSession, models: str) -> Trained | None:
+    """A completed training attempt below ``models``, if any."""
+    try:
+        meta = spark.read.json(os.path.join(models, "*", "meta")).orderBy("folder").first()
+    except Exception:
+        return None
+    if meta is None or not bundle.bundle_exists(spark, os.path.join(meta["folder"], "bundle")):
+        return None
+    kind = os.path.basename(models)
+    return Trained(kind, meta["folder"], int(meta["rounds"]))
+
+
 def _write_report(spark, kind, folder, params, rounds, split, started):
     preds = spark.read.parquet(os.path.join(folder, "test_predictions"))
     sizes = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}

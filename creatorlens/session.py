@@ -70,7 +70,7 @@ def materialize(df, name: str):
     rather than a recomputation of the whole lineage."""
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -108,5 +108,5 @@ def materialize_versioned(spark, build, name: str, inputs: list[str]):
         table.schema
         return table
     except Exception:
-        build().write.mode("overwrite").parquet(path)
+        build().write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)

@@ -7,8 +7,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> str:
-    """Write a table as Parquet and return its path."""
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
+    """Write a table as Parquet and return its path.  By default an existing
+    path is an error: jobs never replace data they did not just create."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -16,7 +17,7 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     return path
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a table as CSV with a header; array columns are written as JSON
     text and text keeps its outer white space (the CSV writer trims it by
     default)."""
@@ -36,5 +37,23 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 def write_document(spark: SparkSession, document: dict, path: str) -> str:
     """Write one nested report document as a single JSON record."""
     spark.createDataFrame([(json.dumps(document, default=str),)], "doc string") \
-        .coalesce(1).write.mode("overwrite").text(path)
+        .coalesce(1).write.mode("errorifexists").text(path)
+    return path
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was fully written at ``path`` (readable Parquet)."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` at ``path`` unless a complete table is already there
+    (an earlier attempt of the same step), so a replay neither duplicates
+    nor deletes anything."""
+    if not is_complete(df.sparkSession, path):
+        write_parquet(df, path, partition_by=partition_by)
     return path
