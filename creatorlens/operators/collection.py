@@ -6,10 +6,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creatorlens.functions.parsing import ISO_UTC_PATTERN, parse_utc
+from creatorlens.functions.parsing import parse_utc
 from creatorlens.operators.evaluation import exact_quantiles
 from creatorlens.operators.snapshots import current_channels, current_videos
 from creatorlens.sources import payloads as landed
+from creatorlens.operators.snapshots import CURRENT_CHANNELS_CTE, CURRENT_VIDEOS_CTE, PARSE_UTC_SQL
+from creatorlens.sources.payloads import CHANNEL_ITEMS_CTE, VIDEO_ITEMS_CTE
+from creatorlens.sources.seeds import SEED_CATALOG_CTE
 
 # Video category ids of the platform and their names.
 CATEGORY_NAMES = {
@@ -237,9 +240,6 @@ def quarantine_counts(quarantined: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # DuckDB oracle queries.
 
-from creatorlens.operators.snapshots import CURRENT_CHANNELS_CTE, CURRENT_VIDEOS_CTE, PARSE_UTC_SQL  # noqa: E402
-from creatorlens.sources.payloads import CHANNEL_ITEMS_CTE, VIDEO_ITEMS_CTE  # noqa: E402
-from creatorlens.sources.seeds import SEED_CATALOG_CTE  # noqa: E402
 
 VIDEO_CATEGORY_NAMES_SQL = "WITH" + CURRENT_VIDEOS_CTE + """
 SELECT video_id, category_id, CASE category_id """ + " ".join(
