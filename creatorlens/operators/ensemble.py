@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from creatorlens.session import ship_package
+
 # Bound on a node table brought to the driver and shipped with the plan.
 MAX_MODEL_NODES = 2_000_000
 
@@ -132,6 +134,7 @@ def raw_scores(frame: DataFrame, ens: Ensemble, keep: list[str]) -> DataFrame:
     SQL higher-order functions over node arrays run interpreted at several
     microseconds per step.)"""
     spark = frame.sparkSession
+    ship_package(spark)
     feats = sorted(ens.features())
     groups = ens.groups()
     model = spark.sparkContext.broadcast(ens)

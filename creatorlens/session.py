@@ -110,3 +110,37 @@ def materialize_versioned(spark, build, name: str, inputs: list[str]):
     except Exception:
         build().write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark) -> None:
+    """Make ``creatorlens`` importable in the executors' Python workers.
+
+    The package is zipped once per application and added with
+    ``addPyFile`` (what ``--py-files`` does at submit time), so tasks that run
+    Python (scoring, attribution) work wherever the driver found the package."""
+    import zipfile
+
+    import creatorlens
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(creatorlens.__file__))
+    root = checkpoint_root(spark)
+    local = root[len("file://"):] if root.startswith("file://") else root
+    folder = os.path.join(local, "creatorlens", "py", sc.applicationId) if "://" not in local else tempfile.mkdtemp(
+        prefix="creatorlens-py-"
+    )
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "creatorlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
