@@ -76,13 +76,13 @@ class Ensemble:
 
 
 def collect_ensemble(nodes: DataFrame, max_nodes: int = MAX_MODEL_NODES) -> Ensemble:
-    """Bring a node table to the driver after checking its size."""
-    n = nodes.count()
-    if n > max_nodes:
-        raise ValueError(f"tree table has {n} nodes, more than the {max_nodes} a model may hold")
+    """Bring a node table to the driver, refusing one larger than
+    ``max_nodes`` (the bounded collect itself is the size check)."""
     pdf = nodes.select(
         "model", "class", "tree", "node", "feature", "threshold", "left", "right", "cover", "log_odds"
-    ).toPandas()
+    ).limit(max_nodes + 1).toPandas()
+    if len(pdf) > max_nodes:
+        raise ValueError(f"tree table has more than the {max_nodes} nodes a model may hold")
     return ensemble_from_pandas(pdf)
 
 
