@@ -29,20 +29,62 @@ def scored_set(spark: SparkSession, root: str) -> DataFrame:
     return materialize_versioned(spark, build, "scored_creators", inputs)
 
 
-def confusion_matrix(spark, root): return evaluation.confusion_matrix(scored_set(spark, root))
-def binary_metrics(spark, root): return evaluation.binary_metrics(scored_set(spark, root))
-def class_report(spark, root): return evaluation.class_report(scored_set(spark, root))
-def roc_curve(spark, root): return evaluation.roc_curve(scored_set(spark, root))
-def roc_auc(spark, root): return evaluation.roc_auc(scored_set(spark, root))
-def best_threshold(spark, root): return evaluation.best_threshold(scored_set(spark, root))
-def pr_curve(spark, root): return evaluation.pr_curve(scored_set(spark, root))
-def average_precision(spark, root): return evaluation.average_precision(scored_set(spark, root))
-def brier_score(spark, root): return evaluation.brier_score(scored_set(spark, root))
-def ovr_roc(spark, root): return evaluation.ovr_roc(scored_set(spark, root))
-def calibration_bins(spark, root): return evaluation.calibration_bins(scored_set(spark, root))
-def score_histogram(spark, root): return evaluation.score_histogram(scored_set(spark, root))
-def metric_grades(spark, root): return evaluation.metric_grades(scored_set(spark, root))
-def match_eval_by_niche(spark, root): return evaluation.match_eval_by_niche(scored_set(spark, root))
+def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per model and (actual, predicted) class, zero cells included, with percent of rows."""
+    return evaluation.confusion_matrix(scored_set(spark, root))
+
+def binary_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 of the match predictions at 0.5."""
+    return evaluation.binary_metrics(scored_set(spark, root))
+
+def class_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support with accuracy and averages, both models."""
+    return evaluation.class_report(scored_set(spark, root))
+
+def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """False and true positive rates of the match score at every distinct threshold."""
+    return evaluation.roc_curve(scored_set(spark, root))
+
+def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Area under the ROC curve of the match score."""
+    return evaluation.roc_auc(scored_set(spark, root))
+
+def best_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """The match-score threshold with the largest tpr - fpr (display only)."""
+    return evaluation.best_threshold(scored_set(spark, root))
+
+def pr_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of the match score at every distinct threshold."""
+    return evaluation.pr_curve(scored_set(spark, root))
+
+def average_precision(spark: SparkSession, root: str) -> DataFrame:
+    """Step-sum average precision and the positive-rate baseline."""
+    return evaluation.average_precision(scored_set(spark, root))
+
+def brier_score(spark: SparkSession, root: str) -> DataFrame:
+    """Mean squared probability error: match, each ROI class and their mean."""
+    return evaluation.brier_score(scored_set(spark, root))
+
+def ovr_roc(spark: SparkSession, root: str) -> DataFrame:
+    """One-versus-rest ROC AUC per ROI class and their unweighted mean."""
+    return evaluation.ovr_roc(scored_set(spark, root))
+
+def calibration_bins(spark: SparkSession, root: str) -> DataFrame:
+    """Mean predicted probability against observed positive share per bin."""
+    return evaluation.calibration_bins(scored_set(spark, root))
+
+def score_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Equal-width bin counts of predicted probabilities per actual class."""
+    return evaluation.score_histogram(scored_set(spark, root))
+
+def metric_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Headline metrics graded EXCELLENT, GOOD, FAIR or POOR."""
+    return evaluation.metric_grades(scored_set(spark, root))
+
+def match_eval_by_niche(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, positives, accuracy and ROC AUC of the match score per niche."""
+    return evaluation.match_eval_by_niche(scored_set(spark, root))
+
 
 
 REPORT_COLUMNS = (
