@@ -66,3 +66,20 @@ def test_auc_within_half_percent(spark, data_root, folder):
     exact = duck(root, SCORED_SET_SQL + evaluation.ROC_AUC_SELECT)["roc_auc"][0]
     got = jobs.approx_roc_auc(spark, root).first()["roc_auc"]
     assert abs(got - exact) <= 0.005 * exact
+
+
+def test_histogram_auc_on_continuous_scores(spark):
+    """On many distinct scores the histogram AUC stays within 0.5% of the
+    exact pairwise AUC."""
+    import random
+    from creatorlens.operators import approx, evaluation as ev
+    rnd = random.Random(5)
+    rows = []
+    for i in range(20000):
+        y = 1 if rnd.random() < 0.3 else 0
+        s = min(max(rnd.gauss(0.6 if y else 0.4, 0.15), 0.0), 1.0)
+        rows.append((f"c{i}", y, s))
+    df = spark.createDataFrame(rows, "channel_id string, match_quality int, match_score double").repartition(6)
+    exact = ev.roc_auc(df).first()["roc_auc"]
+    got = approx.approx_roc_auc(df).first()["roc_auc"]
+    assert abs(got - exact) <= 0.005 * exact
