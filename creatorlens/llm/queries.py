@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlens.llm import near_dedup
+from creatorlens.llm import mixing, near_dedup, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +17,22 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = near_dedup.near_duplicates(_table(spark, folder, "documents"), words=2)
     return found.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"),
                         (F.col("doc_id") == F.col("component")).alias("kept"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of 150 % of all documents takes from each document."""
+    docs, parts = mixing.mix_sources(_table(spark, folder, "documents"), [3, 1, 2])
+    taken = parts.groupBy("row").agg(F.sum("words").alias("taken"))
+    return docs.join(taken, "row", "left").select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest for comparison."""
+    found = secrets.secret_spans(_table(spark, folder, "documents"))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, lambda kind: kind == F.lit(name))).cast("long").alias(f"n_{name}")
+              for name in secrets.BASE_KINDS]
+    return found.select("doc_id", *counts,
+                        F.sha2(secrets.listed("spans", secrets.BASE_KINDS), 256).alias("base_sha256"),
+                        secrets.listed("spans").alias("spans"))

@@ -1,0 +1,154 @@
+"""Secrets in text: keyword assignments, access keys, hex runs, and keys or
+tokens whose encoding is confirmed by decoding it.
+
+A candidate in base64 or hex is reported as a key only when it decodes to a
+complete private-key structure: nested lengths that fill each other exactly and
+the fields such a key starts with.  A signed token needs a decodable header that
+names its algorithm.  Random text of the right alphabet fails both."""
+
+from __future__ import annotations
+
+import base64
+import binascii
+import json
+import re
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from creatorlens.session import ship_package
+
+_ASSIGN = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+_ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
+_HEX = re.compile(r"[0-9a-f]{24,}")
+_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: Base64 of a structure that starts with a sequence tag, or of the text key format; lines may break it.
+_BASE64_KEY = re.compile(r"(?:M[A-Za-z0-9+/]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+_HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30(?:[0-9a-f]{2}){30,}(?![0-9A-Fa-f])", re.I | re.A)
+
+#: Kinds in the order in which spans with the same start are listed.
+BASE_KINDS = ("assign", "access", "hex")
+KINDS = BASE_KINDS + ("private_key", "signed_token")
+
+
+def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
+    """Tag, first content byte and end of the encoded element at ``at``."""
+    if at + 2 > len(data):
+        return None
+    tag, length, start = data[at], data[at + 1], at + 2
+    if length & 0x80:
+        size = length & 0x7F
+        if not 1 <= size <= 4 or start + size > len(data):
+            return None
+        length, start = int.from_bytes(data[start:start + size], "big"), start + size
+    return (tag, start, start + length) if start + length <= len(data) else None
+
+
+def is_private_key(data: bytes) -> bool:
+    """Whether bytes are one whole private key: a sequence of a small version
+    number and key fields that fill it exactly, or the text key format."""
+    if data.startswith(b"openssh-key-v1\0"):
+        return True
+    outer = _element(data, 0)
+    if not outer or outer[0] != 0x30 or outer[2] != len(data):
+        return False
+    fields, at = [], outer[1]
+    while at < outer[2]:
+        field = _element(data, at)
+        if not field:
+            return False
+        fields.append((field[0], data[field[1]:field[2]]))
+        at = field[2]
+    if len(fields) < 3 or fields[0] not in ((2, b"\0"), (2, b"\1")):
+        return False
+    tags = [tag for tag, _ in fields[1:]]
+    wrapped = tags[:2] == [0x30, 0x04] and fields[1][1][:1] == b"\x06"
+    return wrapped or tags[0] == 0x04 or len(tags) >= 5 and set(tags) == {2}
+
+
+def is_signed_token(text: str) -> bool:
+    """Whether a dotted token's first part is a JSON header naming an algorithm."""
+    head = text.split(".", 1)[0]
+    try:
+        header = json.loads(base64.urlsafe_b64decode(head + "=" * (-len(head) % 4)))
+    except (ValueError, binascii.Error):
+        return False
+    return isinstance(header, dict) and isinstance(header.get("alg"), str)
+
+
+def _decoded(text: str) -> bytes:
+    body = re.sub(r"[\r\n=]", "", text)
+    try:
+        return base64.b64decode(body + "=" * (-len(body) % 4))
+    except (ValueError, binascii.Error):
+        return b""
+
+
+def find_secrets(text: str) -> list[tuple[int, int, str, int]]:
+    """(start, end, kind, start of the secret value) of every secret, by start
+    and then kind; positions count code points."""
+    found = [(m.start(), m.end(), "assign", m.start(2)) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
+    found += [(m.start(), m.end(), "access", m.start()) for m in _ACCESS.finditer(text)]
+    found += [(m.start(), m.end(), "hex", m.start()) for m in _HEX.finditer(text)]
+    found += [(m.start(), m.end(), "private_key", m.start()) for m in _BASE64_KEY.finditer(text)
+              if is_private_key(_decoded(m[0]))]
+    found += [(m.start(), m.end(), "private_key", m.start()) for m in _HEX_KEY.finditer(text)
+              if is_private_key(bytes.fromhex(m[0]))]
+    found += [(m.start(), m.end(), "signed_token", m.start()) for m in _TOKEN.finditer(text) if is_signed_token(m[0])]
+    return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
+
+
+def mask_secrets(text: str, mask: str = "[removed]") -> str:
+    """The text with every secret value replaced by ``mask``."""
+    out, at = [], 0
+    for start, end in sorted((value, end) for _, end, _, value in find_secrets(text)):
+        if start >= at:
+            out += [text[at:start], mask]
+        at = max(at, end)
+    return "".join(out) + text[at:]
+
+
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
+
+
+def _scan(batches):
+    for batch in batches:
+        spans = [[{"start": a, "end": b, "kind": k} for a, b, k, _ in find_secrets(text or "")]
+                 for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(spans, _SPANS)], ["id", "spans"])
+
+
+def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each row's id and its secrets as an array of (start, end, kind).
+
+    One row comes out for each that goes in, repeated ids included.  Null and
+    empty texts have no secrets.  Other columns are ignored."""
+    ship_package(docs.sparkSession)
+    kind = dict(docs.dtypes)[id_col]
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        _scan, f"id {kind}, spans array<struct<start: long, end: long, kind: string>>"
+    ).withColumnRenamed("id", id_col)
+
+
+def _mask(batches):
+    for batch in batches:
+        at = batch.schema.get_field_index("text")
+        texts = [text if text is None else mask_secrets(text) for text in batch.column(at).to_pylist()]
+        yield batch.set_column(at, "text", pa.array(texts, pa.string()))
+
+
+def remove_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The same rows and columns with every secret value in the text masked.
+    Null texts stay null."""
+    ship_package(docs.sparkSession)
+    plain = docs.withColumnsRenamed({c: f"c{i}" for i, c in enumerate(docs.columns) if c != text_col}) \
+        .withColumnRenamed(text_col, "text")
+    return plain.mapInArrow(_mask, plain.schema).toDF(*docs.columns)
+
+
+def listed(spans, kinds=KINDS):
+    """Spans of some kinds as text: kind:start:end, comma-joined."""
+    chosen = F.filter(spans, lambda s: s["kind"].isin(*kinds))
+    return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
