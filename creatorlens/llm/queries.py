@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlens.llm import mixing, near_dedup, secrets
+from creatorlens.llm import mixing, near_dedup, packing, secret_scan
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,10 +31,16 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest for comparison."""
-    found = secrets.secret_spans(_table(spark, folder, "documents"))
+    found = secret_scan.secret_spans(_table(spark, folder, "documents"))
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [F.size(F.filter(kinds, lambda kind: kind == F.lit(name))).cast("long").alias(f"n_{name}")
-              for name in secrets.BASE_KINDS]
+              for name in secret_scan.BASE_KINDS]
     return found.select("doc_id", *counts,
-                        F.sha2(secrets.listed("spans", secrets.BASE_KINDS), 256).alias("base_sha256"),
-                        secrets.listed("spans").alias("spans"))
+                        F.sha2(secret_scan.listed("spans", secret_scan.BASE_KINDS), 256).alias("base_sha256"),
+                        secret_scan.listed("spans").alias("spans"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token windows of at most 2048."""
+    return packing.pack_documents(_table(spark, folder, "documents"),
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
