@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlens.llm import mixing, near_dedup, packing, secret_scan
+from creatorlens.llm import mixing, near_dedup, packing, secret_scan, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +44,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token windows of at most 2048."""
     return packing.pack_documents(_table(spark, folder, "documents"),
                                   os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 rows with the highest integer inner product for every fiftieth vector."""
+    return vectors.nearest_exact(_table(spark, folder, "embeddings"), every=50, k=5)
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 rows with the highest inner product for every twentieth vector."""
+    return vectors.nearest_along_curves(_table(spark, folder, "embeddings"), every=20, k=20)
