@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlens.llm import mixing, near_dedup, packing, secret_scan, vectors
+from creatorlens.llm import mixing, near_dedup, packing, secret_scan, vectors, warc
+
+from creatorlens.session import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +56,13 @@ def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """About the 20 rows with the highest inner product for every twentieth vector."""
     return vectors.nearest_along_curves(_table(spark, folder, "embeddings"), every=20, k=20)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as web archives and read back."""
+    path = run_folder(spark, "archive")
+    warc.write_archive(_table(spark, folder, "pages"), path, "2024-01-01T00:00:00Z")
+    return warc.read_archive(spark, path, with_payload=False).where("kind <> 'gap'").select(
+        F.col("id").cast("long").alias("page_id"), F.col("length").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"), F.col("kind").alias("record_type"),
+        F.col("refers_to").cast("long").alias("refers_to"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from creatorlens.llm.hilbert import hilbert_keys
 from creatorlens.session import materialize, ship_package
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 2048
 #: Curves, the projected dimensions that each orders, and bits for each dimension.
 CURVES, CURVE_DIMENSIONS, CURVE_BITS = 8, 8, 7
 #: Queries compared with all vectors to choose how far along the curves to look, and the share of their
