@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlens.llm import mixing, near_dedup, packing, secret_scan, vectors, warc
+from creatorlens.llm import main_text, mixing, near_dedup, packing, secret_scan, vectors, warc
 
 from creatorlens.session import run_folder
 
@@ -66,3 +66,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").cast("long").alias("page_id"), F.col("length").alias("payload_bytes"),
         F.col("digest").alias("payload_digest"), F.col("kind").alias("record_type"),
         F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_text.page_texts(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
