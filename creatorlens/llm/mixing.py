@@ -25,6 +25,8 @@ from creatorlens.session import materialize
 BLOCK_WORDS = 1024
 #: Rows that one bucket of a running total holds about.
 BUCKET_ROWS = 512
+#: Up to so many documents (40 bytes each) of a mix are broadcast to pick their texts; more are joined by shuffle.
+BROADCAST_ROWS = 1_000_000
 _GOLDEN = 0.6180339887498949
 #: The fractional part of 2**20 times the golden ratio: keeps the points exact for very long schedules.
 _GOLDEN_STEP = 0.607787409740351
@@ -97,16 +99,18 @@ def schedule(targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.5, most: int = 2, id_col: str = "doc_id",
-                text_col: str = "text", source_col: str = "source", block: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
-    """Two tables.  Documents: row (a number of each input row), id, text_hash,
+                text_col: str = "text", source_col: str = "source", row_col: str | None = None,
+                block: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Two tables.  Documents: row (``row_col`` or a new number), id, text_hash,
     size, source_size, target.  Parts: row, pass, slot, skip and words, the
     words of the row that a slot takes in one pass, after ``skip`` others.
 
     The words taken from a source sum to its target, rounded.  Rows without words
     are in no part; repeated rows and ids count as rows of their own."""
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                        F.xxhash64(text_col).alias("text_hash"), word_count(F.col(text_col)).alias("size"))
-    sized = materialize(sized.withColumn("row", F.monotonically_increasing_id()), "sizes")
+    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
+    sized = materialize(docs.select(
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text_hash"),
+        word_count(F.col(text_col)).alias("size"), row.alias("row")), "sizes")
     targets = source_targets(sized, weights, share, most).withColumn(
         "number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())).cast("long")).withColumn(
         "words", F.least(F.round("target"), F.col("source_size") * F.lit(most)).cast("long"))
@@ -126,3 +130,22 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.5, most: i
         "row", "pass", "slot", (F.col("from") - F.col("at")).alias("skip"), (F.col("to") - F.col("from")).alias("words"))
     return (sized.join(targets.select(F.col("source").alias("_source"), "source_size", "target"),
                        F.col("source").eqNullSafe(F.col("_source"))).drop("_source"), parts)
+
+
+def mixed_documents(docs: DataFrame, weights: list[int], share: float = 1.5, most: int = 2, text_col: str = "text",
+                    id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """The mix itself, in the order of its schedule: each document once for every
+    pass that takes it, with all its columns.  Where a source's target ends inside a
+    document, the text is cut after the last word taken."""
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    sizes, parts = mix_sources(numbered, weights, share, most, id_col, text_col, source_col, "_row")
+    taken = parts.groupBy("row", "pass").agg(F.min("slot").alias("_slot"), F.sum("words").alias("_taken"))
+    taken = materialize(taken.join(sizes.select("row", "size"), "row").select(
+        F.col("row").alias("_row"), "_slot", "_taken", F.col("size").alias("_size")), "taken")
+    if taken.count() <= BROADCAST_ROWS:
+        taken = F.broadcast(taken)
+    after_word = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
+    start = F.array_join(F.slice(F.split(text_col, after_word), F.lit(1), F.col("_taken").cast("int")), "")
+    return (numbered.join(taken, "_row")
+            .withColumn(text_col, F.when(F.col("_taken") < F.col("_size"), start).otherwise(F.col(text_col)))
+            .repartitionByRange("_slot", "_row").sortWithinPartitions("_slot", "_row").select(*docs.columns))

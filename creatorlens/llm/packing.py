@@ -91,13 +91,16 @@ class Packer:
 
 def _rows(pieces: list[tuple], id_type, open_task: int | None, with_ids: bool) -> pa.RecordBatch:
     """Piece rows; ids are kept for pieces still to be merged, or when asked for."""
-    keep = with_ids or open_task is not None
+    shown = pieces if with_ids or open_task is not None else []
+    ends = np.cumsum([0, *(len(p[2]) // 4 for p in shown)], dtype=np.int32)
+    ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(p[2] for p in shown), "<i4")) if shown \
+        else pa.nulls(len(pieces), pa.list_(pa.int32()))
     column = lambda i, kind: pa.array([p[i] for p in pieces], kind)
     return pa.RecordBatch.from_arrays([
         column(0, id_type), column(1, pa.int64()), pa.array([len(p[2]) // 4 for p in pieces], pa.int64()),
         pa.array([zlib.crc32(p[2]) for p in pieces], pa.int64()), column(3, pa.int64()),
         column(4, pa.int64()), column(5, pa.int64()),
-        pa.array([p[2] if keep else None for p in pieces], pa.binary()),
+        ids,
         pa.array([open_task] * len(pieces), pa.int64()),
     ], ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids", "open_task"])
 
@@ -129,7 +132,7 @@ def _merge(id_type, window: int, open_windows: int, with_ids: bool):
         rows = sorted(table.to_pylist(), key=lambda r: (r["open_task"], str(r["id"]), r["start"]))
         packer = Packer((1 << 62) + (rows[0]["open_task"] // MERGED_PARTITIONS << 32), window, open_windows)
         for row in rows:
-            packer.add(row["id"], row["start"], row["ids"], row["doc_tokens"])
+            packer.add(row["id"], row["start"], np.array(row["ids"], "<u4").tobytes(), row["doc_tokens"])
         packer.close(packer.merge())
         return pa.Table.from_batches([_rows(packer.done, id_type, None, with_ids)])
     return run
@@ -139,7 +142,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
                    window: int = WINDOW, open_windows: int = OPEN_WINDOWS, with_ids: bool = False) -> DataFrame:
     """One row a piece: id, start (the document's tokens before it), length,
     ids_crc32, doc_tokens, sequence_id, offset in the sequence and, with
-    ``with_ids``, the piece's token ids as little-endian 32-bit bytes.
+    ``with_ids``, the piece's token ids.
 
     ``tokenizer`` is a tokenizer file that every executor can read.  A document is
     its ids and an end mark; a null or empty text is the mark alone.  Each row is
@@ -149,7 +152,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     kind = dict(docs.dtypes)["id"]
     id_type = pa.string() if kind == "string" else pa.int64()
     schema = (f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
-              "offset long, ids binary, open_task long")
+              "offset long, ids array<int>, open_task long")
     packed = materialize(docs.mapInArrow(_pack(tokenizer, id_type, window, open_windows, with_ids), schema), "packed")
     merged = packed.where("open_task is not null").groupBy(F.floor(F.col("open_task") / MERGED_PARTITIONS)) \
         .applyInArrow(_merge(id_type, window, open_windows, with_ids), schema)

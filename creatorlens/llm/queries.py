@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlens.llm import main_text, mixing, near_dedup, packing, secret_scan, vectors, warc
+from creatorlens.llm import language, main_text, mixing, near_dedup, packing, secret_scan, toxicity, vectors, warc
 
 from creatorlens.session import run_folder
 
@@ -71,3 +71,22 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     return main_text.page_texts(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of low quality and toxic, and which are toxic."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    labels = labels.select("doc_id", (F.lit(1) - F.col("quality")).alias("low_quality"), "toxic")
+    return toxicity.toxicity(docs, toxicity.fit_toxicity(docs, labels, ["low_quality", "toxic"]))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learnt from three quarters of them."""
+    docs = _table(spark, folder, "documents")
+
+    def held_out(doc_id):
+        return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+    field = language.fit_languages(docs, ~held_out(F.col("doc_id")))
+    return language.document_languages(docs, field).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
