@@ -239,7 +239,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     late = materialize(rest.union(mates), "late")
     if late.take(1):
         joined = graph.links(late).join(ends[0], "a").join(ends[1], "b").select("root_a", "root_b")
-        merged = connected_components(joined, "root_a", "root_b").withColumnsRenamed({"node": "root", "root": "top"})
+        merged = connected_components(joined, "root_a", "root_b").toDF("root", "top")
         rooted = rooted.join(merged, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
 
     named = nodes.select("node", "set_key", "id").join(rooted, "node")
