@@ -9,8 +9,9 @@
 3. The registers and set sizes of a pair give a joint likelihood of its
    similarity.  Pairs that cannot reach the threshold are dropped, the others
    are confirmed on their full sets.
-4. Links form components.  Bucket mates still in different components are then
-   compared with each other, so that no link is lost to the choice of leaders.
+4. Links form components.  Where bucket mates are still in different components,
+   the components' members are compared in blocks, so that no link is lost to the
+   choice of leaders; a node needs only one link into a block.
 
 A large group of near copies costs a few pairs a member, not all pairs.
 """
@@ -35,9 +36,11 @@ REGISTERS = BANDS * BAND_SIZE
 #: Sketch parameters: spacing of the register scale, rate of its exponential variable, largest value.
 SPACING, RATE, LARGEST = 1.001, 20.0, 2**16 - 1
 #: A pair is dropped when its best similarity is this many times more likely than the threshold (twice the log).
-CERTAIN = 30.0
+CERTAIN = 16.0
 #: Up to so many ids (16 bytes each) are broadcast to pick their documents; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
+#: Members of a component that are compared at once.
+BLOCK_NODES = 64
 
 _MULTIPLIERS = np.random.default_rng(77).integers(0, 2**64, REGISTERS, dtype=np.uint64) | np.uint64(1)
 
@@ -133,18 +136,51 @@ def _keep_possible(threshold: float):
     return run
 
 
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
 def _confirm(percent: int):
     def run(frames):
         for frame in frames:
-            fits = []
-            for x, y in zip(frame["items_a"], frame["items_b"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                fits.append(100 * both >= percent * (len(x) + len(y) - both))
+            fits = [_similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
+                    for x, y in zip(frame["items_a"], frame["items_b"])]
             yield frame.loc[np.array(fits, bool), ["a", "b"]]
     return run
 
 
+def _reach(threshold: float):
+    """Nodes of one block that may have a link into another."""
+    def run(frames):
+        for frame in frames:
+            found = []
+            for row in frame.itertuples():
+                regs = [np.frombuffer(b"".join(r["registers"] for r in rows), np.uint16).reshape(-1, REGISTERS)
+                        for rows in (row.x, row.y)]
+                x, y = (np.array([r["size"] for r in rows], float) for rows in (row.x, row.y))
+                i, j = np.repeat(np.arange(len(x)), len(y)), np.tile(np.arange(len(y)), len(x))
+                near = possible(x[i], y[j], regs[0][i], regs[1][j], threshold).reshape(len(x), len(y)).any(1)
+                found += [(one["node"], row.root_b, row.part_b) for one, hit in zip(row.x, near) if hit]
+            yield pd.DataFrame(found, columns=["a", "root_b", "part_b"]).astype("int64")
+    return run
+
+
+def _first_link(percent: int):
+    """One confirmed link of each node into a block, if there is any."""
+    def run(frames):
+        for frame in frames:
+            found = []
+            for row in frame.itertuples():
+                own = np.frombuffer(row.items_a, np.uint64)
+                for other in row.y:
+                    if _similar(own, np.frombuffer(other["items"], np.uint64), percent):
+                        found.append((row.a, other["node"]))
+                        break
+            yield pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+    return run
+
+
 class _Nodes:
     """The distinct shingle sets of a table and the tests between them."""
 
@@ -166,20 +202,44 @@ class _Nodes:
         return pairs.select("a", "b", "copies", "size_a", "size_b", "regs_a", "regs_b").mapInPandas(
             _keep_possible(self.percent / 100), "a long, b long, copies long, near double")
 
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose full sets reach the threshold."""
-        used = materialize(
-            pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-            .join(self.nodes.select("node", "id", "set_key"), "node"), "compared")
+    def sets(self, wanted: DataFrame) -> DataFrame:
+        """The full shingle sets (node, items) of the wanted nodes, from their documents."""
+        used = materialize(wanted.distinct().join(self.nodes.select("node", "id", "set_key"), "node"), "compared")
         if used.count() <= BROADCAST_IDS:
             used = F.broadcast(used)
         texts = self.docs.join(used, self.docs["id"].eqNullSafe(used["id"])).select("node", "set_key", "text")
-        sets = materialize(texts.mapInArrow(_full_sets(self.words), "node long, items binary")
-                           .dropDuplicates(["node"]), "sets")
+        return materialize(texts.mapInArrow(_full_sets(self.words), "node long, items binary").dropDuplicates(["node"]), "sets")
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose full sets reach the threshold."""
+        sets = self.sets(pairs.select(F.explode(F.array("a", "b")).alias("node")))
         for side in "ab":
             pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("items").alias(f"items_{side}")), side)
         return pairs.select("a", "b", "items_a", "items_b").mapInPandas(_confirm(self.percent), "a long, b long")
 
+    def links_between(self, rooted: DataFrame, roots: DataFrame) -> DataFrame:
+        """Links between the members of two components, for pairs (root_a, root_b):
+        at least one from each node to each block of the other that it has links to."""
+        named = roots.select(F.explode(F.array("root_a", "root_b")).alias("root")).distinct()
+        members = rooted.join(named, "root")
+        parts = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("parts"))
+        members = materialize(members.join(parts, "root").select(
+            "node", "root", F.pmod(F.xxhash64("node"), "parts").alias("part")), "members")
+        blocks = materialize(members.join(self.nodes.select("node", "size", "registers"), "node").groupBy("root", "part").agg(
+            F.collect_list(F.struct("node", "size", "registers")).alias("rows")), "blocks")
+        met = roots.join(blocks.select(F.col("root").alias("root_a"), F.col("rows").alias("x")), "root_a") \
+            .join(blocks.select(F.col("root").alias("root_b"), F.col("part").alias("part_b"), F.col("rows").alias("y")), "root_b")
+        reached = materialize(met.select("x", "root_b", "part_b", "y").mapInPandas(
+            _reach(self.percent / 100), "a long, root_b long, part_b long"), "reached")
+        if not reached.take(1):
+            return reached.select("a", F.col("a").alias("b"))
+        others = members.join(reached.select(F.col("root_b").alias("root"), F.col("part_b").alias("part")).distinct(), ["root", "part"])
+        sets = self.sets(others.select("node").union(reached.select("a")))
+        others = others.join(sets, "node").groupBy(F.col("root").alias("root_b"), F.col("part").alias("part_b")).agg(
+            F.collect_list(F.struct("node", "items")).alias("y"))
+        return reached.join(sets.select(F.col("node").alias("a"), F.col("items").alias("items_a")), "a") \
+            .join(others, ["root_b", "part_b"]).select("a", "items_a", "y").mapInPandas(_first_link(self.percent), "a long, b long")
+
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = 5, percent: int = 80) -> DataFrame:
@@ -225,20 +285,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ends = [rooted.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab"]
     rest = (first.select("a", "b").join(tried, ["a", "b"], "left_anti")
             .join(ends[0], "a").join(ends[1], "b").where("root_a <> root_b").select("a", "b"))
+    rest = materialize(rest, "rest")
     mixed = (buckets.join(leaders.where("members > 2").select("bucket"), "bucket").join(rooted, "node")
-             .select("bucket", "node", "root", "size"))
-    open_buckets = mixed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    mixed = materialize(mixed.join(open_buckets.select("bucket"), "bucket"), "open")
+             .select("bucket", "root").distinct())
+    mixed = materialize(mixed, "open")
     x, y = mixed.alias("x"), mixed.alias("y")
-    mates = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root"))
-                   & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)) \
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    known = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    mates = graph.possible(mates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                           .join(known, ["a", "b"], "left_anti")).select("a", "b")
-    late = materialize(rest.union(mates), "late")
+    mates = materialize(x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root")))
+                        .select(F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b")).distinct(), "mates")
+    late = materialize(graph.links(rest).union(graph.links_between(rooted, mates)), "late")
     if late.take(1):
-        joined = graph.links(late).join(ends[0], "a").join(ends[1], "b").select("root_a", "root_b")
+        joined = late.join(ends[0], "a").join(ends[1], "b").select("root_a", "root_b")
         merged = connected_components(joined, "root_a", "root_b").toDF("root", "top")
         rooted = rooted.join(merged, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
 
