@@ -310,5 +310,7 @@ def nearest_along_curves(vectors: DataFrame, every: int, k: int, id_col: str = "
                                                  F.floor((F.col("q_stop") + reach) / BLOCK_ROWS))))
     pairs = blocks.withColumn("cell", cell).join(queries, ["curve", "width", "cell"]).where(
         (F.col("start") < F.col("q_stop") + reach) & (F.col("stop") > F.col("q_start") - reach))
-    found = pairs.select("width", "ids", "data", "q_ids", "q_data").mapInPandas(_compare(k), _SCORES)
+    # A task reports each query once, so tasks beyond the cluster's cores only add rows to merge.
+    found = pairs.select("width", "ids", "data", "q_ids", "q_data") \
+        .coalesce(2 * spark.sparkContext.defaultParallelism).mapInPandas(_compare(k), _SCORES)
     return ranked(found.groupBy("query_id", "id").agg(F.max("score").alias("score")), k, id_col)
