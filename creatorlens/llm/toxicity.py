@@ -19,7 +19,7 @@ from creatorlens.llm.words import mix, span_hashes, utf8, word_bounds
 from creatorlens.session import ship_package
 
 #: Labelled documents, the first by a hash of their id, on which the chain is fitted.
-FIT_DOCUMENTS = 8000
+FIT_DOCUMENTS = 5000
 FOLDS = 3
 #: A feature is used when so many fitted documents of one class have it, and when it tells
 #: more than the best of equally many random ones would.
@@ -53,6 +53,21 @@ def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.nda
     return pairs["row"].to_numpy(), pairs["feature"].to_numpy()
 
 
+def _common_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(row, feature) pairs of the features that may be in ``LEAST_DOCUMENTS`` texts,
+    gathered a few texts at a time to keep the driver's memory small."""
+    parts, counts = [], np.zeros(1 << 24, np.uint16)
+    for at in range(0, len(texts), 250):
+        rows, found = _features(pa.array(texts[at:at + 250], pa.string()))
+        parts.append(((rows + at).astype(np.int32), found))
+        places, times = np.unique(found >> np.uint64(40), return_counts=True)
+        counts[places] += times.astype(np.uint16)
+    for i, (rows, found) in enumerate(parts):
+        keep = counts[found >> np.uint64(40)] >= LEAST_DOCUMENTS
+        parts[i] = rows[keep], found[keep]
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+
 class _Model:
     """One category: its telling features, and weights for them and the earlier categories."""
 
@@ -93,7 +108,7 @@ class ToxicityChain:
     def __init__(self, texts: list[str], labels: np.ndarray, categories: list[str]):
         self.categories, self.models = categories, []
         n = len(texts)
-        rows, found = _features(pa.array(texts, pa.string()))
+        rows, found = _common_features(texts) if n else (np.zeros(0, np.int32), np.zeros(0, np.uint64))
         fold = np.arange(n) % FOLDS
         known = np.zeros((n, 0))
         for c in range(len(categories)):
@@ -107,10 +122,9 @@ class ToxicityChain:
             known = np.column_stack([known, unseen])
         order = np.argsort(-known[:, -1], kind="stable")
         right = np.cumsum(labels[order, -1])
-        quality = 2 * right / (np.arange(1, n + 1) + max(right[-1], 1)) if n else np.zeros(1)
-        best = int(np.argmax(quality))
-        above, below = (known[order[i], -1] if i < n else 0.0 for i in (best, best + 1))
-        self.threshold = float((above + below) / 2) if n and right[-1] else 1.1
+        # Precision counts twice as much as recall: clean documents should stay.
+        quality = 1.25 * right / (np.arange(1, n + 1) + 0.25 * max(right[-1], 1)) if n else np.zeros(1)
+        self.threshold = float(known[order[int(np.argmax(quality))], -1]) if n and right[-1] else 1.1
         self.used = np.unique(np.concatenate([m.features for m in self.models])) if n else np.zeros(0, np.uint64)
 
     def predict(self, texts: pa.Array) -> np.ndarray:
