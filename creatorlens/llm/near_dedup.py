@@ -9,11 +9,12 @@
 3. The registers and set sizes of a pair give a joint likelihood of its
    similarity.  Pairs that cannot reach the threshold are dropped, the others
    are confirmed on their full sets.
-4. Links form components.  Where bucket mates are still in different components,
-   the components' members are compared in blocks, so that no link is lost to the
-   choice of leaders; a node needs only one link into a block.
+4. Links form components.  Candidates that would join different components are then
+   confirmed too, among them all pairs of the members of small buckets.
 
-A large group of near copies costs a few pairs a member, not all pairs.
+In a large bucket every member meets a few leaders, others in each bucket, so a large
+group of near copies costs some pairs a member, not all pairs.  A member of such a
+group whose only links are to members that lead no common bucket is not joined.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ SPACING, RATE, LARGEST = 1.001, 20.0, 2**16 - 1
 CERTAIN = 16.0
 #: Up to so many ids (16 bytes each) are broadcast to pick their documents; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
-#: Members of a component that are compared at once.
-BLOCK_NODES = 64
+#: Buckets of so many nodes compare all their members with each other.
+SMALL_BUCKET = 8
 
 _MULTIPLIERS = np.random.default_rng(77).integers(0, 2**64, REGISTERS, dtype=np.uint64) | np.uint64(1)
 
@@ -150,37 +151,6 @@ def _confirm(percent: int):
     return run
 
 
-def _reach(threshold: float):
-    """Nodes of one block that may have a link into another."""
-    def run(frames):
-        for frame in frames:
-            found = []
-            for row in frame.itertuples():
-                regs = [np.frombuffer(b"".join(r["registers"] for r in rows), np.uint16).reshape(-1, REGISTERS)
-                        for rows in (row.x, row.y)]
-                x, y = (np.array([r["size"] for r in rows], float) for rows in (row.x, row.y))
-                i, j = np.repeat(np.arange(len(x)), len(y)), np.tile(np.arange(len(y)), len(x))
-                near = possible(x[i], y[j], regs[0][i], regs[1][j], threshold).reshape(len(x), len(y)).any(1)
-                found += [(one["node"], row.root_b, row.part_b) for one, hit in zip(row.x, near) if hit]
-            yield pd.DataFrame(found, columns=["a", "root_b", "part_b"]).astype("int64")
-    return run
-
-
-def _first_link(percent: int):
-    """One confirmed link of each node into a block, if there is any."""
-    def run(frames):
-        for frame in frames:
-            found = []
-            for row in frame.itertuples():
-                own = np.frombuffer(row.items_a, np.uint64)
-                for other in row.y:
-                    if _similar(own, np.frombuffer(other["items"], np.uint64), percent):
-                        found.append((row.a, other["node"]))
-                        break
-            yield pd.DataFrame(found, columns=["a", "b"]).astype("int64")
-    return run
-
-
 class _Nodes:
     """The distinct shingle sets of a table and the tests between them."""
 
@@ -217,29 +187,6 @@ class _Nodes:
             pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("items").alias(f"items_{side}")), side)
         return pairs.select("a", "b", "items_a", "items_b").mapInPandas(_confirm(self.percent), "a long, b long")
 
-    def links_between(self, rooted: DataFrame, roots: DataFrame) -> DataFrame:
-        """Links between the members of two components, for pairs (root_a, root_b):
-        at least one from each node to each block of the other that it has links to."""
-        named = roots.select(F.explode(F.array("root_a", "root_b")).alias("root")).distinct()
-        members = rooted.join(named, "root")
-        parts = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("parts"))
-        members = materialize(members.join(parts, "root").select(
-            "node", "root", F.pmod(F.xxhash64("node"), "parts").alias("part")), "members")
-        blocks = materialize(members.join(self.nodes.select("node", "size", "registers"), "node").groupBy("root", "part").agg(
-            F.collect_list(F.struct("node", "size", "registers")).alias("rows")), "blocks")
-        met = roots.join(blocks.select(F.col("root").alias("root_a"), F.col("rows").alias("x")), "root_a") \
-            .join(blocks.select(F.col("root").alias("root_b"), F.col("part").alias("part_b"), F.col("rows").alias("y")), "root_b")
-        reached = materialize(met.select("x", "root_b", "part_b", "y").mapInPandas(
-            _reach(self.percent / 100), "a long, root_b long, part_b long"), "reached")
-        if not reached.take(1):
-            return reached.select("a", F.col("a").alias("b"))
-        others = members.join(reached.select(F.col("root_b").alias("root"), F.col("part_b").alias("part")).distinct(), ["root", "part"])
-        sets = self.sets(others.select("node").union(reached.select("a")))
-        others = others.join(sets, "node").groupBy(F.col("root").alias("root_b"), F.col("part").alias("part_b")).agg(
-            F.collect_list(F.struct("node", "items")).alias("y"))
-        return reached.join(sets.select(F.col("node").alias("a"), F.col("items").alias("items_a")), "a") \
-            .join(others, ["root_b", "part_b"]).select("a", "items_a", "y").mapInPandas(_first_link(self.percent), "a long, b long")
-
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = 5, percent: int = 80) -> DataFrame:
@@ -268,12 +215,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     leaders = buckets.groupBy("bucket").agg(
         F.count("*").alias("members"),
         F.max(F.struct("copies", -F.col("node"))).alias("most"),
-        F.min(F.struct(F.xxhash64("node", "bucket").alias("order"), "node")).alias("any")).where("members > 1")
+        F.min(F.struct(F.xxhash64("node", "bucket").alias("order"), "node")).alias("any"),
+        F.max(F.struct(F.xxhash64("node", "bucket").alias("order"), "node")).alias("other")).where("members > 1")
     leaders = materialize(leaders.select(
-        "bucket", "members", (-F.col("most.col2")).alias("most"), F.col("any.node").alias("any")), "leaders")
+        "bucket", "members", (-F.col("most.col2")).alias("most"), F.col("any.node").alias("any"), F.col("other.node").alias("other")), "leaders")
     first = materialize(graph.possible(
         buckets.join(leaders, "bucket")
-        .select(F.col("node").alias("a"), F.explode(F.array("most", "any")).alias("b"))
+        .select(F.col("node").alias("a"), F.explode(F.array("most", "any", "other")).alias("b"))
         .where("a <> b").distinct()), "candidates")
     best = Window.partitionBy("a").orderBy((F.col("near") < percent / 100 + 0.05), F.desc("copies"), "b")
     tried = first.withColumn("n", F.row_number().over(best)).where("n = 1").select("a", "b")
@@ -285,14 +233,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ends = [rooted.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab"]
     rest = (first.select("a", "b").join(tried, ["a", "b"], "left_anti")
             .join(ends[0], "a").join(ends[1], "b").where("root_a <> root_b").select("a", "b"))
-    rest = materialize(rest, "rest")
-    mixed = (buckets.join(leaders.where("members > 2").select("bucket"), "bucket").join(rooted, "node")
-             .select("bucket", "root").distinct())
-    mixed = materialize(mixed, "open")
-    x, y = mixed.alias("x"), mixed.alias("y")
-    mates = materialize(x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root")))
-                        .select(F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b")).distinct(), "mates")
-    late = materialize(graph.links(rest).union(graph.links_between(rooted, mates)), "late")
+    small = materialize(buckets.join(leaders.where(F.col("members").between(3, SMALL_BUCKET)).select("bucket"), "bucket")
+                        .join(rooted, "node"), "small_buckets")
+    x, y = small.alias("x"), small.alias("y")
+    mates = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root"))).select(
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    known = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    mates = graph.possible(mates.join(known, ["a", "b"], "left_anti")).select("a", "b")
+    late = materialize(graph.links(materialize(rest.union(mates), "late_candidates")), "late")
     if late.take(1):
         joined = late.join(ends[0], "a").join(ends[1], "b").select("root_a", "root_b")
         merged = connected_components(joined, "root_a", "root_b").toDF("root", "top")
