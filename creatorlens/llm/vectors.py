@@ -276,10 +276,10 @@ def nearest_along_curves(vectors: DataFrame, every: int, k: int, id_col: str = "
     spark = vectors.sparkSession
     ship_package(spark)
     whole = usable_vectors(vectors, id_col, vector_col).where(F.exists("vector", lambda x: x != 0))
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    whole = materialize(whole, "usable_vectors")
     asked = F.col("id") % every == 0
-    rows = materialize(first_copies(whole, k + 1).union(
-        whole.where(asked).withColumn("_copy", copy).where(F.col("_copy") > k + 1).drop("_copy")), "vectors")
+    few = materialize(first_copies(whole, k + 1), "distinct_vectors")
+    rows = few.union(whole.where(asked).join(few.select("id"), "id", "left_anti"))
     sample = rows.orderBy(F.xxhash64("id")).limit(16 * FIT_QUERIES).toPandas()
     if sample.empty:
         return spark.createDataFrame([], _SCORES).transform(ranked, k, id_col)
