@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 # Request tables (campaigns, shortlists) at most this long are broadcast;
 # longer ones are joined by a shuffle on the join key.
 BROADCAST_REQUEST_ROWS = 200_000
-# Upper bound on creators requested per campaign; a literal bound lets Spark
-# plan the per-campaign cut as a window group limit applied before the shuffle.
-MAX_TOP_N = 50
 
 ROI_LABELS = ("Low", "Medium", "High")
 
@@ -53,16 +50,20 @@ def matching_creators(serving: DataFrame, campaigns: DataFrame) -> DataFrame:
     return serving.alias("c").join(k, campaign_condition(), "left_semi")
 
 
-def top_per_campaign(pairs: DataFrame) -> DataFrame:
+def top_per_campaign(pairs: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per campaign the top_n pairs by match_score descending, channel_id
-    ascending; ranks 1, 2, ... with no shared ranks."""
+    ascending; ranks 1, 2, ... with no shared ranks.
+
+    The largest top_n is a literal bound, so Spark cuts each campaign to it
+    before the shuffle."""
+    most = campaigns.agg(F.max("top_n")).first()[0] or 0
     w = Window.partitionBy("campaign_id").orderBy(F.col("match_score").desc(), F.col("channel_id").asc())
     ranked = pairs.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.filter(F.col("rank") <= MAX_TOP_N).filter(F.col("rank") <= F.col("top_n"))
+    return ranked.filter(F.col("rank") <= most).filter(F.col("rank") <= F.col("top_n"))
 
 
-def recommendations(pairs: DataFrame) -> DataFrame:
-    return top_per_campaign(pairs).select(
+def recommendations(pairs: DataFrame, campaigns: DataFrame) -> DataFrame:
+    return top_per_campaign(pairs, campaigns).select(
         "campaign_id", "rank", "channel_id", "title", "match_score", "predicted_roi_band",
         "subscriber_count", "avg_engagement_rate",
     )

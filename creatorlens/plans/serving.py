@@ -32,15 +32,15 @@ def campaign_recommendation(spark: SparkSession, root: str, out_dir: str | None
     and the per-campaign summary, and returns the written recommendations."""
     pairs, campaigns = _campaign_pairs(spark, root)
     path = out_dir or run_folder(spark, "campaigns")
-    sinks.write_parquet(recommend.recommendations(pairs), f"{path}/recommendations")
+    sinks.write_parquet(recommend.recommendations(pairs, campaigns), f"{path}/recommendations")
     sinks.write_parquet(recommend.campaign_summary(pairs, campaigns), f"{path}/summary")
     return spark.read.parquet(f"{path}/recommendations")
 
 
 def campaign_recommendation_table(spark: SparkSession, root: str) -> DataFrame:
     """The recommendations as a plan, without writing."""
-    pairs, _ = _campaign_pairs(spark, root)
-    return recommend.recommendations(pairs)
+    pairs, campaigns = _campaign_pairs(spark, root)
+    return recommend.recommendations(pairs, campaigns)
 
 
 def campaign_summary(spark: SparkSession, root: str) -> DataFrame:

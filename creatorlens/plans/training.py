@@ -24,7 +24,7 @@ from creatorlens.operators import encoding, ensemble, evaluation, explain, train
 from creatorlens.operators.features import FEATURE_ORDER
 from creatorlens.plans.features import stored_creators
 from creatorlens.plans.models import fixed_ensemble, tree_table
-from creatorlens.session import checkpoint_root, materialize, run_folder
+from creatorlens.session import checkpoint_root, input_version, materialize, run_folder
 from creatorlens.sources import bundle, sinks
 from creatorlens.sources.tables import table_path
 
@@ -38,15 +38,9 @@ class Trained:
     rounds: int
 
 
-def _fingerprint(root: str, params: training.BoostingParams, balanced: bool) -> str:
-    parts = [os.path.abspath(root), json.dumps(dataclasses.asdict(params), sort_keys=True), str(balanced)]
-    for name in ("channels", "videos"):
-        path = table_path(root, name)
-        try:
-            st = os.stat(path)
-            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-        except OSError:
-            parts.append(path)
+def _fingerprint(spark: SparkSession, root: str, params: training.BoostingParams, balanced: bool) -> str:
+    tables = input_version(spark, [table_path(root, name) for name in ("channels", "videos")])
+    parts = [tables, json.dumps(dataclasses.asdict(params), sort_keys=True), str(balanced)]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
@@ -57,9 +51,10 @@ def _encoded(creators: DataFrame, vocab: DataFrame) -> DataFrame:
 def train(spark: SparkSession, root: str, kind: str, params: training.BoostingParams | None = None,
           balanced: bool = False) -> Trained:
     """Train (or load the stored result of training) one model."""
-    params = params or training.BoostingParams()
+    # Only the AUC of the first rounds is too erratic to count patience from the start.
+    params = params or training.BoostingParams(warmup=50 if kind == "match" else 0)
     # checkpoint_root also registers the folder MLlib checkpoints into.
-    models = os.path.join(checkpoint_root(spark), "creatorlens", "trained", _fingerprint(root, params, balanced), kind)
+    models = os.path.join(checkpoint_root(spark), "creatorlens", "trained", _fingerprint(spark, root, params, balanced), kind)
     done = _completed_attempt(spark, models)
     if done is not None:
         return done

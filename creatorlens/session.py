@@ -7,7 +7,9 @@ job's output is a written table) write below the folder the cluster names in
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -51,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="creatorlens-")
     spark.sparkContext.setCheckpointDir(root)
     return root
@@ -74,22 +78,18 @@ def materialize(df, name: str):
     return spark.read.parquet(path)
 
 
-def input_version(paths: list[str]) -> str | None:
-    """A version tag of input files (size and modification time), or None
-    when a path cannot be inspected locally (then nothing is reused)."""
-    import hashlib
-
+def input_version(spark: SparkSession, paths: list[str]) -> str:
+    """A version tag of input tables on any storage Spark reads: path, size and
+    modification time of every file below them."""
+    conf = spark._jsc.hadoopConfiguration()
     parts = []
     for path in paths:
-        if "://" in path and not path.startswith("file://"):
-            return None
-        local = path[len("file://"):] if path.startswith("file://") else path
-        try:
-            st = os.stat(local)
-        except OSError:
-            return None
-        parts.append(f"{os.path.abspath(local)}:{st.st_size}:{int(st.st_mtime)}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(conf).listFiles(folder, True)
+        while files.hasNext():
+            file = files.next()
+            parts.append(f"{file.getPath().toString()}:{file.getLen()}:{file.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
 def materialize_versioned(spark, build, name: str, inputs: list[str]):
@@ -98,9 +98,7 @@ def materialize_versioned(spark, build, name: str, inputs: list[str]):
     folder, and read back by the application's later jobs while the inputs
     are unchanged (like a stored feature table that downstream jobs read
     instead of recomputing)."""
-    version = input_version(inputs)
-    if version is None:
-        return materialize(build(), name)
+    version = input_version(spark, inputs)
     app = spark.sparkContext.applicationId
     path = os.path.join(checkpoint_root(spark), "creatorlens", "versions", name, app, version)
     try:
