@@ -11,10 +11,10 @@
    are confirmed on their full sets.
 4. Links form components.  Candidates that would join different components are then
    confirmed too, among them all pairs of the members of small buckets.
-
-In a large bucket every member meets a few leaders, others in each bucket, so a large
-group of near copies costs some pairs a member, not all pairs.  A member of such a
-group whose only links are to members that lead no common bucket is not joined.
+5. In a large bucket that still holds several components, every member outside the
+   largest one is compared with all others on full sets.  This runs in blocks of bounded
+   size and returns only the links that join components, so a large group of near
+   copies makes neither all pairs nor one large task.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ CERTAIN = 16.0
 BROADCAST_IDS = 1_000_000
 #: Buckets of so many nodes compare all their members with each other.
 SMALL_BUCKET = 8
+#: Shingles on either side of a block in which members of a large bucket are compared.
+BLOCK_SHINGLES = 2**18
 
 _MULTIPLIERS = np.random.default_rng(77).integers(0, 2**64, REGISTERS, dtype=np.uint64) | np.uint64(1)
 
@@ -151,6 +153,28 @@ def _confirm(percent: int):
     return run
 
 
+def _bridges(percent: int):
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        """Links that join the components of a block.  Every asking row is compared
+        with all rows that are not in its component yet."""
+        sizes = block["items"].str.len().to_numpy() // 8
+        items = np.unique(np.frombuffer(b"".join(block["items"]), np.uint64), return_inverse=True)[1]
+        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        nodes, roots = block["node"].to_numpy(), block["root"].to_numpy().copy()
+        own, found = np.zeros(items.max() + 1, np.int32), []
+        for row in np.flatnonzero(block["asks"]):
+            mine = items[starts[row]:starts[row] + sizes[row]]
+            own[mine] = 1
+            both = np.add.reduceat(own[items], starts)
+            own[mine] = 0
+            near = (100 * both >= percent * (sizes[row] + sizes - both)) & (roots != roots[row])
+            for root, other in zip(*np.unique(roots[near], return_index=True)):
+                found.append((nodes[row], nodes[near][other]))
+                roots[roots == root] = roots[row]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    return run
+
+
 class _Nodes:
     """The distinct shingle sets of a table and the tests between them."""
 
@@ -187,6 +211,35 @@ class _Nodes:
             pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("items").alias(f"items_{side}")), side)
         return pairs.select("a", "b", "items_a", "items_b").mapInPandas(_confirm(self.percent), "a long, b long")
 
+    def bridges(self, members: DataFrame) -> DataFrame:
+        """Links between the components of each bucket, from its members (bucket, node, root, size).
+
+        The largest component of a bucket is its core.  Core and others are dealt into
+        parts of bounded size; each part of the others meets every part of both."""
+        load = members.groupBy("bucket", "root").agg(F.sum(F.col("size") + 16).alias("load"))
+        parts = load.groupBy("bucket").agg(
+            F.max(F.struct("load", "root")).alias("core"), F.sum("load").alias("all"), F.count("*").alias("roots"),
+        ).where("roots > 1").select(
+            "bucket", F.col("core.root").alias("core"),
+            F.ceil(F.col("core.load") / BLOCK_SHINGLES).alias("cores"),
+            F.ceil((F.col("all") - F.col("core.load")) / BLOCK_SHINGLES).alias("others"))
+        dealt = members.join(parts, "bucket").withColumn("in_core", F.col("root") == F.col("core")).withColumn(
+            "part", F.pmod(F.xxhash64("node", "bucket"), F.when(F.col("in_core"), F.col("cores")).otherwise(F.col("others"))))
+
+        def place(part, other, asks):
+            return F.struct(part.alias("part"), other.alias("other"), asks.alias("asks"))
+
+        core_parts, other_parts = (F.sequence(F.lit(0).cast("long"), F.col(n) - 1) for n in ("cores", "others"))
+        mine = F.col("part")
+        blocks = F.when(F.col("in_core"), F.transform(other_parts, lambda i: place(i, mine, F.lit(False)))).otherwise(F.concat(
+            F.transform(core_parts, lambda i: place(mine, i, F.lit(True))),
+            F.transform(F.filter(other_parts, lambda i: i != mine),
+                        lambda i: place(F.least(i, mine), F.col("cores") + F.greatest(i, mine), mine < i))))
+        dealt = materialize(dealt.select("bucket", "node", "root", F.explode(blocks).alias("at")).select(
+            "bucket", "node", "root", "at.*"), "blocks")
+        return (dealt.join(self.sets(dealt.select("node")), "node").groupBy("bucket", "part", "other")
+                .applyInPandas(_bridges(self.percent), "a long, b long"))
+
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = 5, percent: int = 80) -> DataFrame:
@@ -240,7 +293,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     known = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     mates = graph.possible(mates.join(known, ["a", "b"], "left_anti")).select("a", "b")
-    late = materialize(graph.links(materialize(rest.union(mates), "late_candidates")), "late")
+    large = buckets.join(leaders.where(F.col("members") > SMALL_BUCKET).select("bucket"), "bucket").join(rooted, "node")
+    late = materialize(graph.links(materialize(rest.union(mates), "late_candidates"))
+                       .union(graph.bridges(materialize(large.select("bucket", "node", "root", "size"), "large_buckets"))), "late")
     if late.take(1):
         joined = late.join(ends[0], "a").join(ends[1], "b").select("root_a", "root_b")
         merged = connected_components(joined, "root_a", "root_b").toDF("root", "top")

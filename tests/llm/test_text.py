@@ -50,6 +50,49 @@ def test_near_duplicates_match_all_pairs(spark):
         (i, len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_a_long_chain_of_near_copies_is_one_group(spark, monkeypatch):
+    """Every text is linked only to those a few edits away, though all share most words."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1500)
+    words = [f"w{i}" for i in range(150)]
+    texts = []
+    for step in range(60):
+        words[2 * step + 1] = f"x{step}"
+        texts.append(" ".join(words))
+    order = np.random.default_rng(5).permutation(len(texts))
+    found = near_dedup.near_duplicates(_docs(spark, [texts[i] for i in order]), words=2).collect()
+    assert len(found) == len(texts) and {r["component"] for r in found} == {0}
+
+
+def test_components_of_a_bucket_meet_in_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    base = rng.choice(2**60, 100, replace=False)
+    sets = [np.unique(np.concatenate([base[rng.random(100) < 0.93], rng.choice(2**60, 3)])).astype(np.uint64)
+            for _ in range(40)]
+    linked = {(a, b) for a, b in itertools.combinations(range(40), 2) if near_dedup._similar(sets[a], sets[b], 80)}
+    root = list(range(40))
+    for a, b in linked:
+        low, high = sorted((root[a], root[b]))
+        root = [low if r == high else r for r in root]
+    for limit in (400, 2**18):
+        monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", limit)
+        graph = near_dedup._Nodes(None, None, 2, 80)
+        items = spark.createDataFrame([(i, x.tobytes()) for i, x in enumerate(sets)], "node long, items binary")
+        monkeypatch.setattr(graph, "sets", lambda wanted: items)
+        # Nodes 0 to 9 are said to be one component already.
+        members = spark.createDataFrame([(1, i, 0 if i < 10 else i, len(x)) for i, x in enumerate(sets)],
+                                        "bucket long, node long, root long, size long")
+        links = [tuple(r) for r in graph.bridges(members).collect()]
+        assert all(tuple(sorted(x)) in linked for x in links)
+        got = [0 if i < 10 else i for i in range(40)]
+        want = list(root)
+        for i in range(10):
+            want = [want[0] if r == want[i] else r for r in want]
+        for a, b in links:
+            low, high = sorted((got[a], got[b]))
+            got = [low if r == high else r for r in got]
+        assert len(set(zip(got, want))) == len(set(got)) == len(set(want))
+
+
 def test_one_of_each_group_stays(spark):
     text = "a b c d e f g h i j k l m n o p q r s t u v w x y z"
     docs = _docs(spark, [text, text, text + " end", None, "", "other words here"])
