@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creatorlens.operators import catalog
 from creatorlens.plans.features import stored_creators
-from creatorlens.session import run_folder
+from creatorlens.session import materialize, run_folder
 from creatorlens.sources import seeds, sinks
 from creatorlens.sources.tables import read_table
 
@@ -23,9 +25,16 @@ def seed_catalog_load(spark: SparkSession, root: str, out_dir: str | None = None
     return spark.read.parquet(path)
 
 
-def seed_folder_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed seed catalog from a folder of per-topic seed CSV files."""
-    return seeds.seed_catalog(seeds.read_seed_files(spark, folder))
+def seed_folder_catalog(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Build the typed seed catalog from a folder of per-topic seed CSV files,
+    write it and return the written table.  Skipped files are reported, each with its
+    reason, in ``skipped_files`` beside the catalog."""
+    out = out_dir or run_folder(spark, "seed_folder_catalog")
+    rows = materialize(seeds.read_seed_files(spark, folder), "seed_files")
+    sinks.write_parquet(rows.where("skipped is not null").select("path", "skipped"), os.path.join(out, "skipped_files"))
+    kept = rows.where("skipped is null and channelid is not null").drop("skipped")
+    catalog = seeds.seed_catalog(kept, ("source_file", "path", "line_no")).drop("path")
+    return spark.read.parquet(sinks.write_parquet(catalog, os.path.join(out, "catalog")))
 
 
 def seed_summary(spark: SparkSession, root: str) -> DataFrame:
