@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.operators.features import creator_features
+from creatorlens.sources.sinks import read_once, write_once
 
 
 def touched_channels(new_channels: DataFrame, new_videos: DataFrame) -> DataFrame:
@@ -46,12 +47,7 @@ def refresh_once(spark: SparkSession, folder: str, stored: DataFrame, old_channe
     written under the fingerprint of the new rows, and a repeated run (or a
     restart after the write) reads it back instead of applying again."""
     path = os.path.join(folder, "applied", applied_key(new_channels, new_videos))
-    try:
-        done = spark.read.parquet(path)
-        done.schema
-        return done
-    except Exception:
-        pass
-    merged = refresh(stored, old_channels, old_videos, new_channels, new_videos)
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    done = read_once(spark, path)
+    if done is None:
+        done = write_once(refresh(stored, old_channels, old_videos, new_channels, new_videos), path)
+    return done

@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from creatorlens.sources.sinks import read_once, write_once
+
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Settings a creatorlens session wants; on a cluster these normally come from
@@ -101,13 +103,8 @@ def materialize_versioned(spark, build, name: str, inputs: list[str]):
     version = input_version(spark, inputs)
     app = spark.sparkContext.applicationId
     path = os.path.join(checkpoint_root(spark), "creatorlens", "versions", name, app, version)
-    try:
-        table = spark.read.parquet(path)
-        table.schema
-        return table
-    except Exception:
-        build().write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
+    done = read_once(spark, path)
+    return write_once(build(), path) if done is None else done
 
 
 _SHIPPED: set[str] = set()

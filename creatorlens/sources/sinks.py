@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,19 +43,41 @@ def write_document(spark: SparkSession, document: dict, path: str) -> str:
     return path
 
 
+def _finished(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose writer finished its job."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(file.getPath().getParent().toString() for file in found or [])
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a table was fully written at ``path`` (readable Parquet)."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
-def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` at ``path`` unless a complete table is already there
-    (an earlier attempt of the same step), so a replay neither duplicates
-    nor deletes anything."""
-    if not is_complete(df.sparkSession, path):
-        write_parquet(df, path, partition_by=partition_by)
-    return path
+    """Whether a table was fully written at ``path``: files of a stopped write don't count."""
+    return bool(_finished(spark, path))
+
+
+def read_once(spark: SparkSession, path: str, schema=None, each: str = "") -> DataFrame | None:
+    """The table that ``write_once`` left at ``path``, None if no attempt finished.
+
+    With ``each`` (a pattern such as ``batch=*``) the tables in all matching
+    subfolders are read as one, with the subfolder's value as a column."""
+    first = {}
+    for attempt in _finished(spark, os.path.join(path, each, "attempt=*")):
+        first.setdefault(os.path.dirname(attempt), attempt)
+    if not first:
+        return None
+    reader = spark.read.option("basePath", path)
+    return (reader.schema(schema) if schema is not None else reader).parquet(*first.values()).drop("attempt")
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` at ``path`` unless an earlier attempt of the same step
+    finished, and return the stored table.
+
+    Every attempt has a subfolder of its own and counts only once its job is
+    committed, so a stop at any point leaves nothing that blocks or completes a
+    replay."""
+    done = read_once(df.sparkSession, path)
+    if done is None:
+        write_parquet(df, os.path.join(path, f"attempt={uuid.uuid4().hex}"), partition_by=partition_by)
+        done = read_once(df.sparkSession, path)
+    return done

@@ -32,7 +32,8 @@ def payload_registration_stream(spark: SparkSession, channel_landing: str, video
                                 store: CreatorStore, known_before: DataFrame, checkpoint: str, out: str,
                                 files_per_batch: int = 1) -> DataFrame:
     """Register channels of landed lookups into ``store``; each new channel
-    exactly once, with the video rows of its listings.
+    exactly once, with the video rows of its listings.  A listing that lands
+    before its channel's lookup is kept until the lookup lands.
 
     ``known_before`` lists the channel ids stored before the stream began:
     an arrival is 'exists' when it was among them, else 'inserted'.  Every
@@ -42,6 +43,7 @@ def payload_registration_stream(spark: SparkSession, channel_landing: str, video
     listings = spark.readStream.schema(VIDEO_PAYLOADS).option("maxFilesPerTrigger", files_per_batch).parquet(video_landing)
     both = _lookups(lookups).unionByName(_listings(listings))
     known = known_before.select("channel_id").distinct().withColumn("_known", F.lit(True))
+    early = os.path.join(out, "early_listings")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         cp = batch.filter(F.col("kind") == "channel").select(
@@ -54,11 +56,15 @@ def payload_registration_stream(spark: SparkSession, channel_landing: str, video
         outcome = arrivals.select("channel_id").distinct().join(known, "channel_id", "left").select(
             "channel_id", F.when(F.col("_known"), "exists").otherwise("inserted").alias("status")
         )
-        write_batch(outcome, os.path.join(out, "outcomes"), batch_id)
+        outcome = write_batch(outcome, os.path.join(out, "outcomes"), batch_id)
         store.append_new("channels", arrivals.join(known, "channel_id", "left_anti"), ["channel_id"])
         registered = store.table("channels").select("channel_id").join(known, "channel_id", "left_anti")
-        rows = landed.flatten_videos(vp).join(registered, "channel_id", "left_semi").dropDuplicates(["video_id"])
-        store.append_new("videos", rows, ["video_id"])
+        videos = landed.flatten_videos(vp).join(known, "channel_id", "left_anti")
+        write_batch(videos.join(registered, "channel_id", "left_anti"), early, batch_id)
+        new = outcome.filter(F.col("status") == "inserted").select("channel_id")
+        waiting = read_batches(spark, early).drop("batch").join(new, "channel_id", "left_semi")
+        rows = videos.join(registered, "channel_id", "left_semi").unionByName(waiting)
+        store.append_new("videos", rows.dropDuplicates(["video_id"]), ["video_id"])
 
     run_available(both.writeStream.foreachBatch(apply), checkpoint)
     return registration_outcomes(spark, out)

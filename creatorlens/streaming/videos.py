@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from creatorlens.operators.features import recent_channel_videos, video_statistics
-from creatorlens.sources.sinks import write_once
 from creatorlens.sources.tables import VIDEOS
 from creatorlens.streaming.common import latest_version, read_batches, run_available, write_batch
 
@@ -36,12 +35,11 @@ def video_feature_stream(spark: SparkSession, landing: str, channels: DataFrame,
     channel_ids = channels.select("channel_id").distinct()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch.withColumn("bucket", _bucket()), os.path.join(snapshots, f"batch={batch_id}"),
-                   partition_by=["bucket"])
-        touched = spark.read.parquet(os.path.join(snapshots, f"batch={batch_id}")).select("channel_id", "bucket").distinct()
+        landed = write_batch(batch.withColumn("bucket", _bucket()), snapshots, batch_id, partition_by=["bucket"])
+        touched = landed.select("channel_id", "bucket").distinct()
         buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
         stored = StructType(VIDEOS.fields + [StructField("bucket", IntegerType()), StructField("batch", IntegerType())])
-        seen = spark.read.schema(stored).parquet(snapshots) \
+        seen = read_batches(spark, snapshots, stored) \
             .filter(F.col("bucket").isin(buckets)) \
             .join(touched.select("channel_id"), "channel_id", "left_semi") \
             .drop("bucket", "batch")

@@ -5,7 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from creatorlens.operators import features
-from creatorlens.sources.tables import SEED_ROWS, VIDEOS, CHANNELS
+from creatorlens.operators.onboarding import CreatorStore
+from creatorlens.sources.tables import CHANNEL_PAYLOADS, CHANNELS, SEED_ROWS, VIDEO_PAYLOADS, VIDEOS
+from creatorlens.streaming.common import read_batches, write_batch
+from creatorlens.streaming.payloads import payload_registration_stream
 from creatorlens.streaming.seeds import seed_catalog_stream
 from creatorlens.streaming.videos import STREAM_FEATURE_COLUMNS, video_feature_stream
 
@@ -54,3 +57,33 @@ def test_video_stream_equals_batch_features(spark, tmp_path):
     # A restart with nothing new changes nothing.
     again = video_feature_stream(spark, landing, channels, ckpt, out)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_listing_that_lands_before_its_lookup_is_stored(spark, tmp_path):
+    # Made-up responses: the listing of UCb lands with the lookup of UCa, and the other way round.
+    t0 = dt.datetime(2025, 1, 1)
+    for i, channel in enumerate(("UCa", "UCb")):
+        other = "UCb" if channel == "UCa" else "UCa"
+        _land(spark, [(i, channel, t0, 200, '{"items":[{"id":"%s","snippet":{"title":"t"}}]}' % channel)],
+              CHANNEL_PAYLOADS, str(tmp_path / "lookups"))
+        _land(spark, [(9 + i, other, t0, '{"items":[{"id":"v-%s","snippet":{"title":"t"}}]}' % other)],
+              VIDEO_PAYLOADS, str(tmp_path / "listings"))
+    known = spark.createDataFrame([], CHANNELS)
+    store = CreatorStore(spark, str(tmp_path / "store"), {"channels": known, "videos": spark.createDataFrame([], VIDEOS)})
+    for _ in range(2):
+        got = payload_registration_stream(spark, str(tmp_path / "lookups"), str(tmp_path / "listings"), store, known,
+                                          str(tmp_path / "ckpt"), str(tmp_path / "out"))
+        assert sorted(map(tuple, got.collect())) == [("UCa", "inserted"), ("UCb", "inserted")]
+        assert sorted(r["video_id"] for r in store.table("videos").collect()) == ["v-UCa", "v-UCb"]
+
+
+def test_a_stopped_write_neither_blocks_nor_completes_a_replay(spark, tmp_path):
+    folder = str(tmp_path / "out")
+    # What writers leave that stopped early, and in the middle of their commit.
+    os.makedirs(f"{folder}/batch=0/attempt=a/_temporary/0")
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{folder}/batch=0/attempt=b")
+    assert read_batches(spark, folder) is None
+    assert write_batch(spark.range(10), folder, 0).count() == 10
+    write_batch(spark.range(99), folder, 0)
+    write_batch(spark.range(5), folder, 1)
+    assert {(r["batch"], r["count"]) for r in read_batches(spark, folder).groupBy("batch").count().collect()} == {(0, 10), (1, 5)}
