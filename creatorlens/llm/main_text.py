@@ -29,7 +29,7 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 _SILENT_TAGS = frozenset("script style noscript template svg math iframe object canvas audio video select textarea button "
                          "title head".split())
 _CONTENT_TAGS = frozenset(("article", "main"))
-_BOILERPLATE_TAGS = frozenset(("nav", "aside", "footer", "form", "menu", "dialog", "search"))
+_BOILERPLATE_TAGS = frozenset(("nav", "aside", "footer", "menu", "dialog", "search"))
 #: Words in class, id and role that mark boilerplate or content.
 _BOILERPLATE_WORDS = frozenset(
     "ad ads adv advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
@@ -38,6 +38,13 @@ _BOILERPLATE_WORDS = frozenset(
     "toolbar widget".split())
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+#: Kinds of elements.  A wrapper looks like boilerplate but may as well hold the whole page, as forms and layout classes do;
+#: a mixed one is a content tag with a boilerplate word, such as a comment or an article of a page with a sidebar.
+PLAIN, CONTENT, MIXED, HEADER, WRAPPER, BOILERPLATE = range(6)
+#: In the search for the main content, text counts so many times less for each boilerplate element around it, and for
+#: standing in a wrapper without any content mark.
+BURIED, UNNAMED = 4.0, 20.0
+
 #: Capacities: what a mark in the page is worth against the classifier, whose vote is bounded.
 CONTENT_MARK, BOILERPLATE_MARK, OUTSIDE_MARK, VOTE = 5.0, 14.0, 4.0, 1.5
 #: What it costs to cut between neighbours in the text and between blocks of one parent.
@@ -47,13 +54,13 @@ FIT_PAGES = 2000
 
 
 class _Blocks(HTMLParser):
-    """Text blocks: [text pieces, characters in links, parent number, mark, tag]."""
+    """Text blocks: [text pieces, characters in links, element number, tag]."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack = [("", 0, 0)]  # tag, number, mark: 1 content, -1 boilerplate
-        self.blocks, self.count, self.silent, self.links = [], 0, [], 0
-        self.fresh, self.marked = True, False
+        self.stack = [("", 0)]  # tag, number
+        self.elements = [(0, PLAIN)]  # parent number, kind
+        self.blocks, self.silent, self.links, self.fresh = [], [], 0, True
 
     def handle_starttag(self, tag, attrs):
         if self.silent:
@@ -73,21 +80,8 @@ class _Blocks(HTMLParser):
             if self.stack[-1][0] == "p" or tag == "li" == self.stack[-1][0]:
                 self.stack.pop()
             if tag not in _VOID_TAGS:
-                self.count += 1
-                self.stack.append((tag, self.count, self._mark(tag, attrs)))
-
-    def _mark(self, tag: str, attrs) -> int:
-        above = self.stack[-1][2]
-        words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.findall("[a-z]+", v.lower())}
-        heading = above == 1 and (tag == "header" or words & {"header"})
-        if tag in _BOILERPLATE_TAGS or tag == "header" and not heading or words & _BOILERPLATE_WORDS:
-            if not (tag in _CONTENT_TAGS or tag == "body"):
-                return -1
-        if tag in _CONTENT_TAGS or words & _CONTENT_WORDS:
-            if above >= 0:
-                self.marked = True
-                return 1
-        return above
+                self.elements.append((self.stack[-1][1], _kind(tag, attrs)))
+                self.stack.append((tag, len(self.elements) - 1))
 
     def handle_endtag(self, tag):
         if self.silent:
@@ -99,7 +93,7 @@ class _Blocks(HTMLParser):
             self.links = 0
         elif tag in _BLOCK_TAGS:
             self.fresh = True
-            if any(tag == open_tag for open_tag, _, _ in self.stack):
+            if any(tag == open_tag for open_tag, _ in self.stack):
                 while self.stack.pop()[0] != tag:
                     pass
 
@@ -109,14 +103,66 @@ class _Blocks(HTMLParser):
         if self.fresh:
             if not data.strip():
                 return
-            tag, number, mark = self.stack[-1]
-            parent = self.stack[-2][1] if len(self.stack) > 1 else 0
-            self.blocks.append([[], 0, parent, mark, tag])
+            tag, number = self.stack[-1]
+            self.blocks.append([[], 0, number, tag])
             self.fresh = False
         self.blocks[-1][0].append(data)
         self.blocks[-1][1] += self.links * len(data.strip())
 
 
+def _kind(tag: str, attrs) -> int:
+    """What an element's tag and names say about it, whatever it stands in."""
+    words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.findall("[a-z]+", v.lower())}
+    if tag in _CONTENT_TAGS:
+        return MIXED if words & _BOILERPLATE_WORDS else CONTENT
+    if tag in _BOILERPLATE_TAGS:
+        return BOILERPLATE
+    if tag == "form" or words & _BOILERPLATE_WORDS:
+        return WRAPPER
+    if tag == "header":
+        return HEADER
+    return CONTENT if words & _CONTENT_WORDS else PLAIN
+
+
+def _wrappers(elements: list[tuple[int, int]], prose: list[int]) -> set[int]:
+    """Elements that look like boilerplate but hold the main content.
+
+    ``prose[i]`` is the text outside links that stands directly in element i.  It
+    counts for the nearest element with a mark.  The main content is the mark with most
+    text, where each boilerplate element around it speaks against it."""
+    nearest, depth, total = [0], [0], [0] * len(elements)
+    for i, (parent, kind) in enumerate(elements[1:], 1):
+        bad = kind in (BOILERPLATE, WRAPPER) or kind == HEADER and elements[nearest[parent]][1] not in (CONTENT, MIXED)
+        own = bad or kind == CONTENT or kind == MIXED and not depth[parent]
+        nearest.append(i if own else nearest[parent])
+        depth.append(depth[parent] + bad)
+    for i, size in enumerate(prose):
+        total[nearest[i]] += size
+    worth = {BOILERPLATE: 0.0, HEADER: 0.0, WRAPPER: BURIED / UNNAMED}
+    rank = [size * worth.get(kind, 1.0) / BURIED**deep for size, (_, kind), deep in zip(total, elements, depth)]
+    best, found = max(rank), set()
+    for i, (_, kind) in enumerate(elements):
+        if depth[i] and rank[i] and (rank[i] == best or kind == CONTENT and 2 * rank[i] >= best):
+            while i:
+                found.add(i)
+                i = elements[i][0]
+    return found
+
+
+def _marks(elements: list[tuple[int, int]], wrappers: set[int]) -> list[int]:
+    """1 for elements in marked content, -1 in boilerplate, else 0."""
+    marks = [0]
+    for i, (parent, kind) in enumerate(elements[1:], 1):
+        above = marks[parent]
+        if kind in (CONTENT, MIXED):
+            marks.append(1 if above >= 0 else -1)
+        elif kind == PLAIN or i in wrappers or kind == HEADER and above == 1:
+            marks.append(above)
+        else:
+            marks.append(-1)
+    return marks
+
+
 def page_blocks(html: str) -> tuple[list[dict], bool]:
     """The text blocks of a page, and whether it marks its content."""
     parser = _Blocks()
@@ -127,9 +173,14 @@ def page_blocks(html: str) -> tuple[list[dict], bool]:
         parser = _Blocks()
         parser.feed(html.replace("<![", "&lt;!["))
         parser.close()
-    blocks = [{"text": " ".join("".join(pieces).split()), "links": links, "parent": parent, "mark": mark, "tag": tag}
-              for pieces, links, parent, mark, tag in parser.blocks]
-    return [b for b in blocks if b["text"]], parser.marked
+    blocks, prose = [], [0] * len(parser.elements)
+    for pieces, links, number, tag in parser.blocks:
+        text = " ".join("".join(pieces).split())
+        if text:
+            blocks.append({"text": text, "links": links, "element": number, "parent": parser.elements[number][0], "tag": tag})
+            prose[number] += max(len(text) - links, 0)
+    marks = _marks(parser.elements, _wrappers(parser.elements, prose))
+    return [block | {"mark": marks[block["element"]]} for block in blocks], 1 in marks
 
 
 def features(block: dict) -> list[float]:
