@@ -45,10 +45,17 @@ PLAIN, CONTENT, MIXED, HEADER, WRAPPER, BOILERPLATE = range(6)
 #: standing in a wrapper without any content mark.
 BURIED, UNNAMED = 4.0, 20.0
 
-#: Capacities: what a mark in the page is worth against the classifier, whose vote is bounded.
-CONTENT_MARK, BOILERPLATE_MARK, OUTSIDE_MARK, VOTE = 5.0, 14.0, 4.0, 1.5
+#: Capacities: what a mark in the page is worth against the classifier, whose vote is bounded.  Vote and edges together
+#: outweigh each of them, so a long paragraph amid the article stays in spite of its class, and a list of links in it goes.
+CONTENT_MARK, BOILERPLATE_MARK, OUTSIDE_MARK, VOTE = 2.5, 4.5, 2.0, 3.0
 #: What it costs to cut between neighbours in the text and between blocks of one parent.
-NEAR_EDGE, PARENT_EDGE = 0.4, 0.4
+NEAR_EDGE, PARENT_EDGE = 0.5, 0.5
+#: Blocks from which the classifier starts, so that it can judge tables of few or unmarked pages: text, share of it in
+#: links, tag and whether it is content.
+_TYPICAL = (("The council met on Monday, and after a long debate it agreed to repair the old bridge. " * 4, 0, "p", True),
+            ("The council met on Monday, and after a long debate it agreed to repair the old bridge.", 0, "p", True),
+            ("Council agrees to repair the old bridge", 0, "h1", True), ("Home", 1, "li", False), ("About this site", 1, "li", False),
+            ("Read more news", 1, "div", False), ("Log in", 0, "div", False), ("© The Council. All rights reserved.", 0, "div", False))
 #: Pages, the first by a hash of their content, on which the classifier is fitted.
 FIT_PAGES = 2000
 
@@ -163,8 +170,8 @@ def _marks(elements: list[tuple[int, int]], wrappers: set[int]) -> list[int]:
     return marks
 
 
-def page_blocks(html: str) -> tuple[list[dict], bool]:
-    """The text blocks of a page, and whether it marks its content."""
+def page_blocks(html: str) -> list[dict]:
+    """The text blocks of a page."""
     parser = _Blocks()
     try:
         parser.feed(html)
@@ -180,7 +187,7 @@ def page_blocks(html: str) -> tuple[list[dict], bool]:
             blocks.append({"text": text, "links": links, "element": number, "parent": parser.elements[number][0], "tag": tag})
             prose[number] += max(len(text) - links, 0)
     marks = _marks(parser.elements, _wrappers(parser.elements, prose))
-    return [block | {"mark": marks[block["element"]]} for block in blocks], 1 in marks
+    return [block | {"mark": marks[block["element"]]} for block in blocks]
 
 
 def features(block: dict) -> list[float]:
@@ -189,7 +196,7 @@ def features(block: dict) -> list[float]:
     words = text.count(" ") + 1
     return [min(np.log(words), 6) / 3, min(block["links"] / len(text), 1), min(sum(map(text.count, ".,;:!?")) / words, 1),
             float(text[-1] in ".!?:\"”»"), float(block["tag"][:1] == "h" and block["tag"][1:].isdigit()),
-            float(block["tag"] == "li"), float("©" in text)]
+            float("©" in text)]
 
 
 def minimum_cut(content: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -245,12 +252,17 @@ def minimum_cut(content: list[float], edges: list[tuple[int, int, float]]) -> li
 
 def main_text(html: str, weights: np.ndarray) -> str:
     """The content blocks of a page, joined by blank lines."""
-    blocks, marked = page_blocks(html)
+    blocks = page_blocks(html)
     content, edges, last = [], [], {}
+    # Marked content says little about the rest of a page when it holds little of its text.
+    prose = {mark: sum(max(len(b["text"]) - b["links"], 0) for b in blocks if b["mark"] == mark) for mark in (0, 1)}
+    outside = OUTSIDE_MARK * prose[1] / max(prose[0] + prose[1], 1)
     for i, block in enumerate(blocks):
-        vote = float(np.clip(np.dot(features(block), weights[:-1]) + weights[-1], -VOTE, VOTE))
+        # Short text without links, such as an item of a list, speaks only half as much against itself.
+        least = -VOTE * (1 + min(block["links"] / len(block["text"]), 1)) / 2
+        vote = float(np.clip(np.dot(features(block), weights[:-1]) + weights[-1], least, VOTE))
         mark = block["mark"]
-        content.append(vote + (CONTENT_MARK if mark > 0 else -BOILERPLATE_MARK if mark < 0 else -OUTSIDE_MARK * marked))
+        content.append(vote + (CONTENT_MARK if mark > 0 else -BOILERPLATE_MARK if mark < 0 else -outside))
         if i:
             edges.append((i - 1, i, NEAR_EDGE))
         if block["parent"] in last:
@@ -262,19 +274,23 @@ def main_text(html: str, weights: np.ndarray) -> str:
 
 
 def fit_block_classifier(pages: DataFrame, html_col: str = "html") -> np.ndarray:
-    """Weights that tell content from boilerplate by looks alone, learnt from up to
-    ``FIT_PAGES`` pages that mark their parts."""
+    """Weights that tell content from boilerplate by looks alone, learnt from typical
+    blocks and from the marked parts of up to ``FIT_PAGES`` pages."""
     sample = pages.where(F.col(html_col).isNotNull()).select(html_col).orderBy(F.xxhash64(html_col)).limit(FIT_PAGES).collect()
-    rows, labels = [], []
-    for (html,) in sample:
-        for block in page_blocks(html)[0]:
+    return fit_blocks([html for html, in sample])
+
+
+def fit_blocks(pages: list[str]) -> np.ndarray:
+    rows = [features({"text": text.strip(), "links": links * len(text), "tag": tag}) for text, links, tag, _ in _TYPICAL]
+    labels = [kind for *_, kind in _TYPICAL]
+    for html in pages:
+        for block in page_blocks(html):
             if block["mark"]:
                 rows.append(features(block))
                 labels.append(block["mark"] > 0)
-    table = np.array(rows, float).reshape(len(rows), -1)
-    width = table.shape[1] if rows else len(features({"text": "x", "links": 0, "tag": "p"}))
+    table = np.array(rows, float)
     at, column = np.indices(table.shape)
-    return fit_logistic(at.ravel(), column.ravel(), table.ravel(), np.array(labels, float), width)
+    return fit_logistic(at.ravel(), column.ravel(), table.ravel(), np.array(labels, float), table.shape[1])
 
 
 def _extract(weights: np.ndarray):

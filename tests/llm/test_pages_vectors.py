@@ -7,7 +7,6 @@ import itertools
 import numpy as np
 
 from creatorlens.llm import main_text, vectors, warc
-from creatorlens.llm.linear import fit_logistic
 from creatorlens.session import run_folder
 
 PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><header>Site</header>
@@ -24,15 +23,6 @@ def test_article_text(spark):
     assert found[2] == found[3] == "" and len(found) == 4
 
 
-def _weights():
-    """Block weights learnt from one page that marks its parts."""
-    blocks = [b for b in main_text.page_blocks(PAGE)[0] if b["mark"]]
-    table = np.array([main_text.features(b) for b in blocks])
-    rows, columns = np.indices(table.shape)
-    return fit_logistic(rows.ravel(), columns.ravel(), table.ravel(), np.array([b["mark"] > 0 for b in blocks], float),
-                        table.shape[1])
-
-
 STORY = "The river rose for three days, and on the fourth the old bridge gave way. Nobody was hurt, but the town was cut in two."
 
 
@@ -41,9 +31,19 @@ def test_wrappers_do_not_hide_the_article():
     comments = f"<section id=comments><article class=comment><p>{STORY} {STORY}</p></article></section>"
     for page in (article, f"<form>{article}</form>", f'<div class="has-sidebar">{article}</div>', article + comments,
                  f'<html class="no-cookie menu-closed"><body><form>{article}{comments}</form></body></html>'):
-        assert main_text.main_text(page, _weights()) == f"Flood\n\n{STORY}"
+        assert main_text.main_text(page, main_text.fit_blocks([PAGE])) == f"Flood\n\n{STORY}"
     plain = f'<div class="has-sidebar"><p>{STORY}</p></div><footer>{STORY} {STORY}</footer>'
-    assert main_text.main_text(plain, _weights()) == STORY
+    assert main_text.main_text(plain, main_text.fit_blocks([PAGE])) == STORY
+
+
+def test_looks_and_neighbours_can_overrule_marks():
+    for weights in (main_text.fit_blocks([]), main_text.fit_blocks([PAGE] * 50)):
+        # The marked part is only the date line.
+        beside = f'<div class="post-meta">3 May</div><div><p>{STORY}</p><p>{STORY}</p></div><nav><a href=x>Home</a></nav>'
+        assert main_text.main_text(beside, weights).endswith(f"{STORY}\n\n{STORY}")
+        links = "<ul>" + "<li><a href=x>More news</a></li>" * 6 + "</ul>"
+        inside = f'<article><p>{STORY}</p><p class="social">{STORY * 3}</p><p>{STORY}</p><ul><li>Eggs<li>Milk</ul>{links}</article>'
+        assert main_text.main_text(inside, weights) == f"{STORY}\n\n{STORY * 3}\n\n{STORY}\n\nEggs\n\nMilk"
 
 
 def test_minimum_cut_is_the_cheapest_labelling():
