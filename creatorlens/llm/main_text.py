@@ -8,7 +8,7 @@ edges that cost something to cut.  The cheapest cut labels all blocks at once.""
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html.parser import HTMLParser
 
 import numpy as np
@@ -28,6 +28,10 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 #: Tags whose content is never text of the page.
 _SILENT_TAGS = frozenset("script style noscript template svg math iframe object canvas audio video select textarea button "
                          "title head".split())
+#: What can stand in a head; other tags end one that isn't closed.
+_HEAD_TAGS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: Silent tags in which no paragraphs, lists or sections can stand: these end one that isn't closed.
+_NARROW_TAGS = frozenset("svg math select button title textarea".split())
 _CONTENT_TAGS = frozenset(("article", "main"))
 _BOILERPLATE_TAGS = frozenset(("nav", "aside", "footer", "menu", "dialog", "search"))
 #: Words in class, id and role that mark boilerplate or content.
@@ -67,13 +71,18 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.stack = [("", 0)]  # tag, number
         self.elements = [(0, PLAIN)]  # parent number, kind
-        self.blocks, self.silent, self.links, self.fresh = [], [], 0, True
+        self.silent, self.inline = [], Counter()  # open tags from the silent one on; open tags in lines of text
+        self.blocks, self.links, self.fresh = [], 0, True
 
     def handle_starttag(self, tag, attrs):
         if self.silent:
-            if tag == self.silent[-1]:
-                self.silent.append(tag)
-            return
+            if not self._ends_silence(tag):
+                if tag not in _VOID_TAGS:
+                    self.silent.append(tag)
+                return
+            self._speak()
+        if tag not in _BLOCK_TAGS and tag not in _SILENT_TAGS and tag not in _VOID_TAGS:
+            self.inline[tag] += 1
         if tag in _SILENT_TAGS:
             self.silent.append(tag)
         elif tag == "a":
@@ -90,13 +99,32 @@ class _Blocks(HTMLParser):
                 self.elements.append((self.stack[-1][1], _kind(tag, attrs)))
                 self.stack.append((tag, len(self.elements) - 1))
 
+    def _ends_silence(self, tag) -> bool:
+        """Whether a start tag shows that the silent tag before it was never closed."""
+        first = self.silent[0]
+        if first == "head":
+            return tag == "body" or len(self.silent) == 1 and tag not in _HEAD_TAGS
+        if first in _NARROW_TAGS:
+            return tag in _BLOCK_TAGS and tag != "div" and tag not in _VOID_TAGS and "foreignobject" not in self.silent
+        return tag in _CONTENT_TAGS and "template" not in self.silent
+
+    def _speak(self):
+        inner = [tag for tag in self.silent if tag in _BLOCK_TAGS]
+        self.silent.clear()
+        for tag in inner:
+            self.handle_starttag(tag, [])
+
     def handle_endtag(self, tag):
         if self.silent:
-            if tag == self.silent[-1]:
-                self.silent.pop()
-            elif tag == "head" or tag == "body":
-                self.silent.clear()
-        elif tag == "a":
+            if tag in self.silent:
+                while self.silent.pop() != tag:
+                    pass
+                return
+            if tag != "body" and not self.inline[tag] and all(tag != open_tag for open_tag, _ in self.stack):
+                return
+            self.silent.clear()  # the parent closes
+        self.inline[tag] -= self.inline[tag] > 0
+        if tag == "a":
             self.links = 0
         elif tag in _BLOCK_TAGS:
             self.fresh = True
@@ -105,6 +133,8 @@ class _Blocks(HTMLParser):
                     pass
 
     def handle_data(self, data):
+        if self.silent == ["head"] and data.strip():
+            self.silent.clear()
         if self.silent:
             return
         if self.fresh:

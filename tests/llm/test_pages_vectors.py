@@ -46,6 +46,18 @@ def test_looks_and_neighbours_can_overrule_marks():
         assert main_text.main_text(inside, weights) == f"{STORY}\n\n{STORY * 3}\n\n{STORY}\n\nEggs\n\nMilk"
 
 
+def test_unclosed_silent_tags_do_not_silence_the_page():
+    weights, article = main_text.fit_blocks([PAGE]), f"<article><p>{STORY}</p></article>"
+    for before in ("<head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title><noscript><link></noscript>",
+                   "<head><title>T</title><noscript><body>", "<body><div><button>Menu</div>", "<body><button>Menu",
+                   "<body><div><select><option>A<option>B</div>", "<body><p><a href=x><svg><path></a></p>", "<body><svg><g>",
+                   "<body><div><noscript><p>Turn on scripts.</p></div>", "<body><noscript><img>"):
+        assert main_text.main_text(f"<html>{before}{article}</body></html>", weights) == STORY, before
+    closed = ("<button><div>Buy</div> now</button><template><article>Card</article></template><noscript><p>Turn on scripts.</p>"
+              "</noscript><svg><text>Logo</text></svg><select><option>A<option>B</select>")
+    assert main_text.main_text(f"<article><p>{STORY}{closed}</p></article>", weights) == STORY
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(0)
     for _ in range(30):
