@@ -12,6 +12,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,8 +25,13 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: Base64 of a structure that starts with a sequence tag, or of the text key format; lines may break it.
-_BASE64_KEY = re.compile(r"(?:M[A-Za-z0-9+/]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: Where base64 of a structure, or of the text key format, may start.
+_SEQUENCE_START = re.compile(r"M[A-I](?=[A-Za-z0-9+/]{30})")
+_TEXT_KEY_START = re.compile(r"b3BlbnNzaC1rZXktdjEA(?=[A-Za-z0-9+/]{30})")
+_BASE64 = re.compile(r"[A-Za-z0-9+/]+")
+#: Between the lines of a key: breaks, also escaped ones as in JSON, with indentation and the quotes of a string a line.
+_BREAK = re.compile(r"""(?:[\x20\t"',]*(?:[\r\n]|\\+[rn]))+[\x20\t"',]*""")
+_PADDING = re.compile("={0,2}")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30(?:[0-9a-f]{2}){30,}(?![0-9A-Fa-f])", re.I | re.A)
 
 #: Kinds in the order in which spans with the same start are listed.
@@ -78,12 +84,65 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
-def _decoded(text: str) -> bytes:
-    body = re.sub(r"[\r\n=]", "", text)
-    try:
-        return base64.b64decode(body + "=" * (-len(body) % 4))
-    except (ValueError, binascii.Error):
-        return b""
+def _decoded(body: str) -> bytes:
+    body = body[:-1] if len(body) % 4 == 1 else body
+    return base64.b64decode(body + "=" * (-len(body) % 4))
+
+
+def _lines(text: str, at: int, most: int) -> tuple[str, int]:
+    """Up to ``most`` base64 characters from ``at`` on, over line breaks, and where they end."""
+    parts, stop = [], at
+    while most and (part := _BASE64.match(text, at, at + most)):
+        parts.append(part[0])
+        most, stop = most - len(part[0]), part.end()
+        pause = _BREAK.match(text, stop)
+        at = pause.end() if pause else stop
+    return "".join(parts), stop
+
+
+def _sequence_size(head: bytes) -> int:
+    """Bytes of the whole structure that starts with ``head``; 0 if it can't be a private key."""
+    size = head[1] & 0x7F if head[1] & 0x80 else 0
+    start = 2 + size
+    if size > 4 or head[1] == 0x80 or head[start:start + 3] not in (b"\2\1\0", b"\2\1\1"):
+        return 0
+    return start + (int.from_bytes(head[2:start], "big") if size else head[1])
+
+
+def _text_key_size(data: bytes) -> int:
+    """Bytes of a key in the text format; 0 if it is cut off."""
+    def number():
+        return int.from_bytes(data[at:at + 4], "big")
+
+    at = 15
+    for _ in range(3):  # names of the methods and their options
+        at += 4 + number()
+    parts, at = number() + 1, at + 4  # the public keys and the private part
+    while parts and at < len(data):
+        parts, at = parts - 1, at + 4 + number()
+    return 0 if parts or at > len(data) else at
+
+
+def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every private key in base64.  Its decoded length says where it
+    ends, whatever follows it."""
+    done = 0
+    for start in (m.start() for m in _SEQUENCE_START.finditer(text)):
+        size = _sequence_size(_decoded(text[start:start + 12])) if start >= done else 0
+        if size:
+            body, stop = _lines(text, start, -(-4 * size // 3))
+            if is_private_key(_decoded(body)):
+                done = _PADDING.match(text, stop).end()
+                yield start, done
+    done = 0
+    for start in (m.start() for m in _TEXT_KEY_START.finditer(text)):
+        if start >= done:
+            body, stop = _lines(text, start, len(text))
+            size = _text_key_size(_decoded(body))
+            if size:
+                stop = _lines(text, start, -(-4 * size // 3))[1]
+            done = _PADDING.match(text, stop).end()
+            yield start, done
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str, int]]:
@@ -92,8 +151,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str, int]]:
     found = [(m.start(), m.end(), "assign", m.start(2)) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [(m.start(), m.end(), "access", m.start()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), m.end(), "hex", m.start()) for m in _HEX.finditer(text)]
-    found += [(m.start(), m.end(), "private_key", m.start()) for m in _BASE64_KEY.finditer(text)
-              if is_private_key(_decoded(m[0]))]
+    found += [(start, end, "private_key", start) for start, end in _base64_keys(text)]
     found += [(m.start(), m.end(), "private_key", m.start()) for m in _HEX_KEY.finditer(text)
               if is_private_key(bytes.fromhex(m[0]))]
     found += [(m.start(), m.end(), "signed_token", m.start()) for m in _TOKEN.finditer(text) if is_signed_token(m[0])]

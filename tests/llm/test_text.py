@@ -1,5 +1,6 @@
 """Operators on documents against plain versions on small made-up rows."""
 
+import base64
 import itertools
 import os
 import re
@@ -106,7 +107,6 @@ def test_one_of_each_group_stays(spark):
 def test_secret_kinds_and_masks():
     # Made-up keys: an encoded structure of nine small numbers, and a token header.
     key = bytes([0x30, 63]) + b"\x02\x01\x00" + b"".join(b"\x02\x04" + bytes([i] * 4) for i in range(1, 11))
-    import base64
     encoded = base64.b64encode(key).decode()
     token = base64.urlsafe_b64encode(b'{"alg":"none","typ":"JWT"}').decode().rstrip("=") + ".e30."
     text = f"é password: hunter22 pw token=abc AKIA{'Q' * 16} {'0f' * 12} {encoded} {encoded[:-8]}AAAAAAAA {token}"
@@ -117,6 +117,28 @@ def test_secret_kinds_and_masks():
     assert secret_scan.find_secrets("") == []
 
 
+def test_keys_end_where_their_structure_does():
+    def number(i, size=4):
+        return bytes([2, size]) + bytes([i] * size)
+
+    def string(data):
+        return len(data).to_bytes(4, "big") + data
+
+    # Made-up keys of small numbers and repeated letters; their lengths need 0, 1 or 2 padding characters.
+    keys = []
+    for last in (4, 5, 6):
+        body = b"\2\1\0" + b"".join(map(number, range(1, 20))) + number(20, last)
+        keys.append(bytes([0x30, 0x81, len(body)]) + body if len(body) > 127 else bytes([0x30, len(body)]) + body)
+        keys.append(b"openssh-key-v1\0" + string(b"none") * 2 + string(b"") + b"\0\0\0\1" + string(b"p" * 51) + string(b"k" * 90 + b"k" * last))
+    for key in keys:
+        encoded = base64.b64encode(key).decode()
+        lines = [encoded[i:i + 64] for i in range(0, len(encoded), 64)]
+        for between in ("", "\n", "\r\n", "\n    ", "\\n", "\\r\\n", '\\n"\n  "'):
+            for after in ("", "\nThen more words", "\\n-----END", " word"):
+                text = f"Key:\\n{between.join(lines)}{after}"
+                assert secret_scan.mask_secrets(text) == f"Key:\\n[removed]{after}", (between, after)
+
+
 def test_secret_rows_keep_their_columns(spark):
     docs = _docs(spark, [None, "", "secret = abcdef1"])
     assert secret_scan.secret_spans(docs).orderBy("doc_id").select(F.size("spans")).toPandas().iloc[:, 0].tolist() == [0, 0, 1]
