@@ -18,7 +18,7 @@ from creatorlens.llm.words import span_hashes, utf8, word_bounds
 from creatorlens.session import ship_package
 
 UNKNOWN = "und"
-#: Documents of each language, the first by a hash of their text, on which the field is fitted.
+#: Distinct texts of each language, the first by their hash, on which the field is fitted.
 FIT_DOCUMENTS = 300
 #: Hashed features; beginnings and endings of so many bytes; known words a language.
 BUCKETS, AFFIXES, LEXICON = 1 << 16, (1, 2, 3), 3000
@@ -173,12 +173,14 @@ def forward_backward(score: np.ndarray, moves: np.ndarray, going: np.ndarray, pa
 
 
 def fit_languages(docs: DataFrame, usable: Column, text_col: str = "text", lang_col: str = "lang") -> LanguageField:
-    """Fit the field to a bounded sample of each language among the ``usable`` rows
-    that have a text and a language."""
-    first = Window.partitionBy("_lang").orderBy(F.xxhash64("_text"), "_text")
-    sample = docs.where(usable).select(F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang")) \
-        .where("_text is not null and _lang is not null").withColumn("_n", F.row_number().over(first)) \
-        .where(F.col("_n") <= FIT_DOCUMENTS).toPandas().sort_values(["_lang", "_n"])
+    """Fit the field to a bounded sample of the distinct texts of each language among
+    the ``usable`` rows that have a text and a language."""
+    rows = docs.where(usable).select(F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang")) \
+        .where("_text is not null and _lang is not null").withColumn("_hash", F.xxhash64("_text"))
+    # Only hashes are shuffled to choose the texts.
+    first = Window.partitionBy("_lang").orderBy("_hash")
+    chosen = rows.select("_lang", "_hash").distinct().withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= FIT_DOCUMENTS)
+    sample = rows.join(F.broadcast(chosen), ["_lang", "_hash"]).distinct().toPandas().sort_values(["_lang", "_n", "_text"])
     return LanguageField(sample["_text"].tolist(), sample["_lang"].tolist())
 
 

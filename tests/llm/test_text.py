@@ -209,6 +209,13 @@ def test_language_of_held_out_texts(spark):
     assert found["score"].between(0, 1).all()
 
 
+def test_copies_take_one_place_in_the_language_sample(spark, monkeypatch):
+    monkeypatch.setattr(language, "FIT_DOCUMENTS", 5)
+    monkeypatch.setattr(language, "LanguageField", lambda texts, labels: list(zip(labels, texts)))
+    docs = _docs(spark, ["one", "two", "three", "one"] * 8, lang=["xx", "xx", "xx", "yy"] * 8)
+    assert sorted(language.fit_languages(docs, F.lit(True))) == [("xx", "one"), ("xx", "three"), ("xx", "two"), ("yy", "one")]
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(8)
     score, moves = rng.normal(size=(4, 3)), rng.normal(size=(3, 3))
