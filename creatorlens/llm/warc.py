@@ -27,6 +27,7 @@ BROADCAST_GROUPS = 500_000
 RECORDS_PER_FILE = 20_000
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MEMBER, _VERSION = b"\x1f\x8b\x08", re.compile(rb"WARC/\d\.\d\r?\n")
+_ALGORITHMS = frozenset(("md5", "sha1", "sha224", "sha256", "sha384", "sha512"))
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
 
@@ -118,25 +119,57 @@ def _parse(data: bytes | memoryview, at: int) -> tuple[dict, bytes, int]:
     return head, bytes(data[end.end():stop]), stop + 4
 
 
+def _digest(named: str) -> tuple[str, bytes] | None:
+    """Algorithm and value of a digest in hex, base32 or base64; None if it can't be read."""
+    algorithm, _, code = named.rpartition(":")
+    algorithm, code = algorithm.lower().replace("-", "") or "sha1", code.rstrip("=")
+    if algorithm not in _ALGORITHMS:
+        return None
+    size = hashlib.new(algorithm).digest_size
+    try:
+        if len(code) == 2 * size:
+            return algorithm, bytes.fromhex(code)
+        if len(code) == -(-8 * size // 5):
+            return algorithm, base64.b32decode(code + "=" * (-len(code) % 8), casefold=True)
+        if len(code) == -(-4 * size // 3):
+            return algorithm, base64.b64decode(code + "=" * (-len(code) % 4), b"-_" if re.search("[-_]", code) else None)
+    except ValueError:
+        pass
+    return None
+
+
 def _checked(head: dict, block: bytes) -> dict:
-    """A record's fields; raises ValueError where the payload isn't the one named."""
+    """A record's fields; raises ValueError where the payload isn't the one named.
+    Digests of unknown algorithms and encodings aren't checked."""
     http, _, payload = block.partition(b"\r\n\r\n")
-    digest = head.get("warc-payload-digest", "").removeprefix("sha1:")
+    named = _digest(head.get("warc-payload-digest", ""))
     size = re.search(rb"(?im)^content-length:\s*(\d+)", http)
     if head.get("warc-type") == "response":
-        if digest and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
+        if named and hashlib.new(named[0], payload).digest() != named[1]:
             raise ValueError("payload digest differs")
         digest, length = hashlib.sha1(payload).hexdigest(), len(payload)
     else:
-        digest, length = base64.b32decode(digest).hex() if digest else None, int(size[1]) if size else None
+        digest, length = named[1].hex() if named else None, int(size[1]) if size else None
     return {"kind": head.get("warc-type"), "id": head.get("page-id"), "url": head.get("warc-target-uri"),
             "refers_to": head.get("refers-to-page-id"), "digest": digest, "length": length, "payload": payload}
 
 
+def _records(content: bytes) -> list[dict]:
+    """The records of a member, and gaps between them; raises ValueError if it has none."""
+    head, block, end = _parse(content, 0)
+    if end == len(content):
+        return [_checked(head, block)]
+    rows = list(salvage(content))
+    if all(row["kind"] == "gap" for row in rows):
+        raise ValueError(rows[0]["reason"])
+    return rows
+
+
 def salvage(data: bytes) -> Iterator[dict]:
     """Every record that passes its checks, compressed or plain, in order, and a row
     of kind ``gap`` with the reason for each stretch of bytes between them that
-    doesn't.  Empty members count as part of the record before."""
+    doesn't.  Empty members count as part of the record before.  Rows from a member
+    of several records all have its start and stop."""
     view, at, gap, reason = memoryview(data), 0, None, ""
     while at < len(data):
         try:
@@ -145,12 +178,10 @@ def salvage(data: bytes) -> Iterator[dict]:
                 if not content:
                     at = stop
                     continue
-                head, block, end = _parse(content, 0)
-                if end != len(content):
-                    raise ValueError("member holds more than a record")
+                found = _records(content)
             else:
                 head, block, stop = _parse(view, at)
-            found = _checked(head, block)
+                found = [_checked(head, block)]
         except (ValueError, zlib.error) as error:
             gap, reason = (at, str(error)) if gap is None else (gap, reason)
             later = _VERSION.search(data, at + 1)
@@ -160,7 +191,8 @@ def salvage(data: bytes) -> Iterator[dict]:
         if gap is not None:
             yield {"kind": "gap", "start": gap, "stop": at, "reason": reason}
             gap = None
-        yield found | {"start": at, "stop": stop}
+        for row in found:
+            yield row | {"start": at, "stop": stop}
         at = stop
     if gap is not None:
         yield {"kind": "gap", "start": gap, "stop": at, "reason": reason}

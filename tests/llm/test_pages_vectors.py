@@ -1,5 +1,6 @@
 """Operators on pages and vectors against plain versions on small made-up rows."""
 
+import base64
 import gzip
 import hashlib
 import itertools
@@ -97,6 +98,20 @@ def test_reader_goes_on_after_damage():
     assert all(a["stop"] == b["start"] for a, b in zip(rows, rows[1:]))
 
 
+def test_reader_takes_records_of_other_writers():
+    payload = b"z" * 50
+    plain = warc._record({"id": 1, "url": "u", "payload": payload, "refers_to": None}, "d")
+    own = b"sha1:" + base64.b32encode(hashlib.sha1(payload).digest())
+    names = [b"sha256:" + hashlib.sha256(payload).hexdigest().encode(), b"md5:" + hashlib.md5(payload).hexdigest().encode(),
+             b"sha1:" + hashlib.sha1(payload).hexdigest().encode(), b"SHA-256:" + base64.b32encode(hashlib.sha256(payload).digest()),
+             b"sha256:" + base64.b64encode(hashlib.sha256(payload).digest()), b"other:abc"]
+    records = [plain.replace(own, name) for name in names]
+    for data in (b"".join(map(gzip.compress, records)), gzip.compress(b"".join(records)), b"".join(records)):
+        assert [r["kind"] for r in warc.salvage(data)] == ["response"] * 6
+    wrong = plain.replace(own, b"sha256:" + b"0" * 64)  # deliberately wrong
+    assert [r["kind"] for r in warc.salvage(gzip.compress(plain + wrong + plain))] == ["response", "gap", "response"]
+
+
 def _table(spark):
     rng = np.random.default_rng(9)
     data = rng.normal(size=(400, 16)).astype("float32")
