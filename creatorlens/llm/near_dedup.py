@@ -36,8 +36,9 @@ BANDS, BAND_SIZE = 32, 6
 REGISTERS = BANDS * BAND_SIZE
 #: Sketch parameters: spacing of the register scale, rate of its exponential variable, largest value.
 SPACING, RATE, LARGEST = 1.001, 20.0, 2**16 - 1
-#: A pair is dropped when its best similarity is this many times more likely than the threshold (twice the log).
-CERTAIN = 16.0
+#: A pair is dropped when its best similarity is this many times more likely than the threshold (twice the log).  That
+#: loses about one pair in 25 million at similarity 0.8, far fewer than share no band.
+CERTAIN = 28.0
 #: Up to so many ids (16 bytes each) are broadcast to pick their documents; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 #: Buckets of so many nodes compare all their members with each other.

@@ -2,6 +2,7 @@
 
 import base64
 import itertools
+import math
 import os
 import re
 import zlib
@@ -51,6 +52,17 @@ def test_near_duplicates_match_all_pairs(spark):
         (i, len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_sketches_rule_out_far_fewer_links_than_bands_miss():
+    """Over all numbers of equal registers that two sets of one size and similarity 0.8 can have."""
+    n = near_dedup.REGISTERS
+    same = np.arange(n + 1)
+    a = np.full((n + 1, n), 5, np.uint16)
+    b = np.where(np.arange(n) < same[:, None], 5, np.where(np.arange(n) % 2, 4, 6)).astype(np.uint16)
+    fits = near_dedup.possible(np.full(n + 1, 100.0), np.full(n + 1, 100.0), a, b, 0.8)
+    chance = np.array([math.comb(n, k) * 0.8**k * 0.2**(n - k) for k in same])
+    assert chance[~fits].sum() < (1 - 0.8**near_dedup.BAND_SIZE)**near_dedup.BANDS / 100
+
+
 def test_a_long_chain_of_near_copies_is_one_group(spark, monkeypatch):
     """Every text is linked only to those a few edits away, though all share most words."""
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1500)
