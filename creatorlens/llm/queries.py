@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlens.llm import language, main_text, mixing, near_dedup, packing, secret_scan, toxicity, vectors, warc
+from creatorlens.llm import jaccard_join, language, main_text, mixing, near_dedup, packing, secret_scan, toxicity, vectors, warc
 
 from creatorlens.session import run_folder
 
@@ -23,6 +23,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("doc_id") == F.col("component")).alias("kept"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that have 85 % of their four-word shingles in common."""
+    found = jaccard_join.similar_documents(_table(spark, folder, "documents"), words=4, percent=85)
+    return found.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of 150 % of all documents takes from each document."""
     docs, parts = mixing.mix_sources(_table(spark, folder, "documents"), [3, 1, 2])
