@@ -48,7 +48,8 @@ PIVOTS = 16
 #: Up to so many ids (16 bytes each) are broadcast to pick their documents; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 
-_SIGNATURE_BITS = 1024
+#: Bits of a signature for each shingle, at least; few shingles then cancel each other out.
+_DENSITY = 0.6
 
 
 def _set_key(items: np.ndarray) -> bytes:
@@ -67,9 +68,18 @@ def _frequent(words: int):
 
 
 def _signature(items: np.ndarray) -> bytes:
-    """For each of 1,024 classes of shingles, whether the set holds an odd number of them.
-    Two signatures never differ in more bits than the sets differ in shingles."""
-    return np.packbits(np.bincount((mix(items) % _SIGNATURE_BITS).astype(np.int64), minlength=_SIGNATURE_BITS) & 1).tobytes()
+    """For each of 1,024 classes of shingles, or 4, 16 ... times as many for large sets,
+    whether the set holds an odd number of them.  Two signatures of the same
+    length never differ in more bits than the sets differ in shingles."""
+    bits = 1024
+    while bits < _DENSITY * len(items):
+        bits *= 4
+    return np.packbits(np.bincount((mix(items) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def _folded(signatures: list[bytes], length: int) -> np.ndarray:
+    """Signatures brought to one length, each in a row of 64-bit words."""
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, length // 8), axis=0) for s in signatures])
 
 
 def _sketches(words: int, percent: int, common, id_type: pa.DataType):
@@ -119,19 +129,21 @@ def _with_partners(percent: int):
     """The nodes of each region that may have a partner in it."""
     def run(batches):
         for table in _whole_regions(batches):
-            sizes = table["size"].to_numpy()
-            bits = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(len(sizes), -1)
-            order = np.argsort(sizes, kind="stable")
-            sizes, bits = sizes[order], bits[order]
+            table = table.sort_by("size")
+            sizes, signatures = table["size"].to_numpy(), table["signature"].to_pylist()
             ends = np.searchsorted(sizes, sizes * 100 // percent, side="right")
-            fits = np.zeros(len(sizes), bool)
-            for i, end in enumerate(ends):
-                apart = np.bitwise_count(bits[i + 1:end] ^ bits[i]).sum(axis=1, dtype=np.int64)
-                near = (100 + percent) * apart <= (100 - percent) * (sizes[i + 1:end] + sizes[i])
-                fits[i + 1:end] |= near
-                fits[i] |= near.any()
+            lengths, fits, start = np.array([len(s) for s in signatures]), np.zeros(len(sizes), bool), 0
+            while start < len(sizes):
+                length, after = lengths[start], np.searchsorted(lengths, lengths[start], side="right")
+                bits = _folded(signatures[start:ends[after - 1]], length)
+                for i in range(start, after):
+                    apart = np.bitwise_count(bits[i + 1 - start:ends[i] - start] ^ bits[i - start]).sum(axis=1, dtype=np.int64)
+                    near = (100 + percent) * apart <= (100 - percent) * (sizes[i + 1:ends[i]] + sizes[i])
+                    fits[i + 1:ends[i]] |= near
+                    fits[i] |= near.any()
+                start = after
             if fits.any():
-                yield table.select(["region", "node"]).take(pa.array(order[fits])).combine_chunks().to_batches()[0]
+                yield table.select(["region", "node"]).filter(pa.array(fits)).combine_chunks().to_batches()[0]
     return run
 
 
