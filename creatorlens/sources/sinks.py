@@ -7,6 +7,8 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
@@ -19,23 +21,33 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
     return path
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write a table as CSV with a header; array columns are written as JSON
-    text and text keeps its outer white space (the CSV writer trims it by
-    default)."""
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import ArrayType, MapType, StructType
-
-    cols = [
-        F.to_json(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, (ArrayType, MapType, StructType)) else F.col(f.name)
-        for f in df.schema.fields
-    ]
-    (df.select(*cols).write.mode(mode).option("header", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+#: Quotes inside values are doubled, outer white space is kept, and timestamps keep their microseconds.
+_CSV = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+        "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_NESTED = (ArrayType, MapType, StructType)
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int = 0) -> str:
+    """Write a table as CSV files that each start with a header line.
+
+    Null is written as nothing and empty text as two quotes; array, map and struct
+    columns are written as JSON text.  ``rows_per_file`` bounds the files, as a file with
+    line breaks inside values is read by one task (0: no bound).  In a table with a
+    single column, nulls are blank lines, which readers skip."""
+    cols = [F.to_json(f.name).alias(f.name) if isinstance(f.dataType, _NESTED) else F.col(f.name) for f in df.schema.fields]
+    df.select(*cols).write.mode(mode).options(**_CSV, maxRecordsPerFile=rows_per_file).csv(path)
     return path
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that ``write_csv`` wrote, with every value as it was."""
+    flat = StructType([StructField(f.name, StringType() if isinstance(f.dataType, _NESTED) else f.dataType) for f in schema])
+    # Only nothing at all is null: no text can equal this name.
+    rows = spark.read.schema(flat).options(**_CSV, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex).csv(path)
+    return rows.select(*(F.from_json(f.name, f.dataType).alias(f.name) if isinstance(f.dataType, _NESTED) else F.col(f.name)
+                         for f in schema))
+
+
 def write_document(spark: SparkSession, document: dict, path: str) -> str:
     """Write one nested report document as a single JSON record."""
     spark.createDataFrame([(json.dumps(document, default=str),)], "doc string") \

@@ -12,11 +12,11 @@ def test_csv_sink_round_trip(spark, sf001, tmp_path):
     travel as JSON text."""
     creators = creator_table(spark, sf001)
     path = sinks.write_csv(creators, str(tmp_path / "creators"))
-    back = spark.read.schema(creators.schema).option("header", True).csv(path)
+    back = sinks.read_csv(spark, path, creators.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, creators.collect()))
     videos = read_table(spark, sf001, "videos").select("video_id", "tags").limit(50)
     vpath = sinks.write_csv(videos, str(tmp_path / "videos"))
-    got = {r["video_id"]: r["tags"] for r in spark.read.option("header", True).csv(vpath).collect()}
+    got = {r["video_id"]: r["tags"] for r in spark.read.option("header", True).option("escape", "\"").csv(vpath).collect()}
     for r in videos.collect():
         assert (json.loads(got[r["video_id"]]) if got[r["video_id"]] is not None else None) == r["tags"]
 
