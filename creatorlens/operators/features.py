@@ -44,6 +44,9 @@ CATEGORICAL_FEATURES = ("country", "niche", "size_band", "er_band")
 
 CREATOR_COLUMNS = ("channel_id", "title") + FEATURE_ORDER + ("match_quality", "roi_band")
 
+# What the feature table takes from a channel's latest snapshot.
+CHANNEL_ATTRIBUTES = ("title", "subscriber_count", "total_views", "video_count", "country", "niche", "created_at")
+
 ENGAGEMENT_COLUMNS = (
     "channel_id", "avg_views", "median_views", "std_views", "total_video_views",
     "avg_likes", "total_likes", "avg_comments", "total_comments",
@@ -167,11 +170,13 @@ def creator_features(channels: DataFrame, videos: DataFrame, as_of: str = AS_OF,
 
     One row per current channel; channels without videos keep zeros (and
     er_band '0'); videos of unknown channels are ignored."""
-    cur = current_channels(channels, (
-        "title", "subscriber_count", "total_views", "video_count", "country", "niche", "created_at",
-    )).drop("collected_at")
-    stats = video_statistics(recent_channel_videos(cur.select("channel_id"), videos, n))
-    joined = cur.join(stats, "channel_id", "left")
+    cur = current_channels(channels, CHANNEL_ATTRIBUTES)
+    return features_of(cur, recent_channel_videos(cur.select("channel_id"), videos, n), as_of)
+
+
+def features_of(current: DataFrame, recent: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """The same from the current channels and their recent videos."""
+    joined = current.select("channel_id", *CHANNEL_ATTRIBUTES).join(video_statistics(recent), "channel_id", "left")
     derived = joined.select(
         "channel_id", "title", "subscriber_count", "total_views", "video_count", "country", "niche",
         channel_age_months(F.col("created_at"), as_of).alias("channel_age_months"),

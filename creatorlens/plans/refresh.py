@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from creatorlens.functions.parsing import utc_literal
 from creatorlens.operators import refresh
-from creatorlens.operators.features import creator_features
-from creatorlens.session import materialize, run_folder
+from creatorlens.session import run_folder
 from creatorlens.sources.tables import read_table
 
 REFRESH_CUTOFF = "2026-01-01T00:00:00Z"
@@ -18,14 +17,12 @@ REFRESH_COLUMNS = ("channel_id", "avg_engagement_rate", "posts_per_week", "subsc
 
 def feature_refresh_incremental(spark: SparkSession, root: str, cutoff: str = REFRESH_CUTOFF,
                                 folder: str | None = None) -> DataFrame:
-    """Build the feature table from snapshots collected before ``cutoff``,
-    then merge the later snapshots in incrementally."""
+    """Build the feature table and its state from snapshots collected before ``cutoff``,
+    then merge the later snapshots into them."""
     channels = read_table(spark, root, "channels")
     videos = read_table(spark, root, "videos")
     before = F.col("collected_at") < utc_literal(cutoff)
-    old_c, new_c = channels.filter(before), channels.filter(~before)
-    old_v, new_v = videos.filter(before), videos.filter(~before)
-    folder = folder or run_folder(spark, "feature_refresh")
-    stored = materialize(creator_features(old_c, old_v), "stored_features")
-    merged = refresh.refresh_once(spark, folder, stored, old_c, old_v, new_c, new_v)
-    return merged.select(*REFRESH_COLUMNS)
+    stored = refresh.CreatorState.build(channels.filter(before), videos.filter(before))
+    merged = refresh.refresh_once(spark, folder or run_folder(spark, "feature_refresh"), stored,
+                                  channels.filter(~before), videos.filter(~before), videos.filter(before))
+    return merged.features.select(*REFRESH_COLUMNS)
