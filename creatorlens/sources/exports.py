@@ -9,6 +9,7 @@ its job was stopped.  Earlier exports stay until the owner of the folder removes
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,15 +21,13 @@ ROWS_PER_FILE = 500_000
 _DONE = "contents"
 
 
-def _numbers(spark: SparkSession, pattern: str) -> list[int]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    return sorted(int(part[7:]) for file in found for part in file.getPath().toString().split("/") if part.startswith("export="))
+def _numbers(folders: list[str]) -> list[int]:
+    return sorted(int(re.search("/export=([0-9]+)", folder)[1]) for folder in folders)
 
 
 def write_export(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> str:
     """Write the tables as CSV below ``folder`` and make them the current export."""
-    path = os.path.join(folder, f"export={max(_numbers(spark, f'{folder}/export=*'), default=0) + 1:06d}")
+    path = os.path.join(folder, f"export={max(_numbers(sinks.finished(spark, f'{folder}/export=*', mark=None)), default=0) + 1:06d}")
     for name, table in tables.items():
         sinks.write_csv(table, os.path.join(path, name), rows_per_file=ROWS_PER_FILE)
     sinks.write_document(spark, {name: table.columns for name, table in tables.items()}, os.path.join(path, _DONE))
@@ -37,7 +36,7 @@ def write_export(spark: SparkSession, folder: str, tables: dict[str, DataFrame])
 
 def current_export(spark: SparkSession, folder: str) -> str | None:
     """The folder of the newest complete export, None if there is none."""
-    numbers = _numbers(spark, f"{folder}/export=*/{_DONE}/_SUCCESS")
+    numbers = _numbers(sinks.finished(spark, f"{folder}/export=*/{_DONE}"))
     return os.path.join(folder, f"export={numbers[-1]:06d}") if numbers else None
 
 

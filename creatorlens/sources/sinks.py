@@ -55,16 +55,17 @@ def write_document(spark: SparkSession, document: dict, path: str) -> str:
     return path
 
 
-def _finished(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders matching ``pattern`` whose writer finished its job."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-    return sorted(file.getPath().getParent().toString() for file in found or [])
+def finished(spark: SparkSession, pattern: str, mark: str | None = "_SUCCESS") -> list[str]:
+    """The folders matching ``pattern`` whose writer finished its job; all of them
+    without a ``mark``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/{mark}" if mark else pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted((file.getPath().getParent() if mark else file.getPath()).toString() for file in found or [])
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table was fully written at ``path``: files of a stopped write don't count."""
-    return bool(_finished(spark, path))
+    return bool(finished(spark, path))
 
 
 def read_once(spark: SparkSession, path: str, schema=None, each: str = "") -> DataFrame | None:
@@ -73,7 +74,7 @@ def read_once(spark: SparkSession, path: str, schema=None, each: str = "") -> Da
     With ``each`` (a pattern such as ``batch=*``) the tables in all matching
     subfolders are read as one, with the subfolder's value as a column."""
     first = {}
-    for attempt in _finished(spark, os.path.join(path, each, "attempt=*")):
+    for attempt in finished(spark, os.path.join(path, each, "attempt=*")):
         first.setdefault(os.path.dirname(attempt), attempt)
     if not first:
         return None
