@@ -59,7 +59,8 @@ def test_video_stream_equals_batch_features(spark, tmp_path):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_a_listing_that_lands_before_its_lookup_is_stored(spark, tmp_path):
+@pytest.mark.parametrize("indexed", [False, True])
+def test_a_listing_that_lands_before_its_lookup_is_stored(spark, tmp_path, indexed):
     # Made-up responses: the listing of UCb lands with the lookup of UCa, and the other way round.
     t0 = dt.datetime(2025, 1, 1)
     for i, channel in enumerate(("UCa", "UCb")):
@@ -69,7 +70,7 @@ def test_a_listing_that_lands_before_its_lookup_is_stored(spark, tmp_path):
         _land(spark, [(9 + i, other, t0, '{"items":[{"id":"v-%s","snippet":{"title":"t"}}]}' % other)],
               VIDEO_PAYLOADS, str(tmp_path / "listings"))
     known = spark.createDataFrame([], CHANNELS)
-    store = CreatorStore(spark, str(tmp_path / "store"), {"channels": known, "videos": spark.createDataFrame([], VIDEOS)})
+    store = CreatorStore(spark, str(tmp_path / "store"), {"channels": known, "videos": spark.createDataFrame([], VIDEOS)}, indexed)
     for _ in range(2):
         got = payload_registration_stream(spark, str(tmp_path / "lookups"), str(tmp_path / "listings"), store, known,
                                           str(tmp_path / "ckpt"), str(tmp_path / "out"))
