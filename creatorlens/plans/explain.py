@@ -24,6 +24,12 @@ def attributions(spark: SparkSession, root: str, groups=None, creators: DataFram
     return explain.attribution_table(encoded, ens or fixed_ensemble(spark, root), list(FEATURE_ORDER), groups)
 
 
+def _sums(spark: SparkSession, root: str) -> DataFrame:
+    """Absolute attributions of all creators, summed where they are computed."""
+    return explain.importance_sums(encoded_creators(spark, root, stored_creators(spark, root)), fixed_ensemble(spark, root),
+                                   list(FEATURE_ORDER))
+
+
 def shap_match(spark: SparkSession, root: str) -> DataFrame:
     return attributions(spark, root, groups=[("match", 1)]).select(*explain.ATTRIBUTION_COLUMNS)
 
@@ -37,12 +43,12 @@ def _stored_attributions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shap_importance(spark: SparkSession, root: str) -> DataFrame:
-    return explain.shap_importance(attributions(spark, root))
+    return explain.shap_importance(_sums(spark, root))
 
 
 def shap_dependence(spark: SparkSession, root: str) -> DataFrame:
     attr = _stored_attributions(spark, root)
-    return explain.shap_dependence(attr, explain.shap_importance(attr))
+    return explain.shap_dependence(attr, explain.shap_importance(explain.sums_of(attr)))
 
 
 def _top_creator(scores: DataFrame) -> DataFrame:
@@ -61,11 +67,11 @@ def shap_waterfall(spark: SparkSession, root: str) -> DataFrame:
 
 
 def importance_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return explain.importance_comparison(attributions(spark, root))
+    return explain.importance_comparison(_sums(spark, root))
 
 
 def shap_insights(spark: SparkSession, root: str) -> DataFrame:
-    return explain.shap_insights(explain.shap_importance(attributions(spark, root)))
+    return explain.shap_insights(explain.shap_importance(_sums(spark, root)))
 
 
 def explain_sample(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +93,7 @@ def shap_analysis_run(spark: SparkSession, root: str, out_dir: str | None = None
     attr = explain.attribution_table(encoded, ens, features)
     sinks.write_parquet(attr, f"{path}/attributions", partition_by=["model", "class"])
     attr = spark.read.parquet(f"{path}/attributions")
-    importance = explain.shap_importance(attr)
+    importance = explain.shap_importance(explain.sums_of(attr))
     sinks.write_parquet(importance, f"{path}/importance")
     importance = spark.read.parquet(f"{path}/importance")
     sinks.write_parquet(explain.shap_dependence(attr, importance), f"{path}/dependence")

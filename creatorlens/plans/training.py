@@ -204,7 +204,7 @@ def trained_model_attributions(spark: SparkSession, root: str) -> DataFrame:
     ens, vocab = _trained_pair(spark, root)
     encoded = _encoded(stored_creators(spark, root), vocab)
     attr = explain.attribution_table(encoded, ens, list(FEATURE_ORDER))
-    return explain.shap_insights(explain.shap_importance(attr))
+    return explain.shap_insights(explain.shap_importance(explain.sums_of(attr)))
 
 
 def model_bundle_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -114,3 +114,53 @@ def test_explain_sample_is_stable(spark, sf001):
     b = {r[0] for r in explain.explain_sample(creators).collect()}
     n = creators.count()
     assert a == b and len(a) == min(500, n)
+
+
+@pytest.fixture(scope="module")
+def long_attributions(spark, sf0001):
+    return jobs.attributions(spark, sf0001).toPandas()
+
+
+def _ranked(means, top):
+    order = sorted(means.items(), key=lambda kv: (-round(kv[1], 12), kv[0]))[:top]
+    return [(rank + 1, feature, pytest.approx(value)) for rank, (feature, value) in enumerate(order)]
+
+
+def _importances(rows):
+    """{(model, class): {feature: mean |attribution|}}, class None over all classes."""
+    size = rows.assign(size=rows["shap"].abs())
+    found = {key: part.groupby("feature")["size"].mean().to_dict() for key, part in size.groupby(["model", "class"])}
+    found["roi", None] = size[size["model"] == "roi"].groupby("feature")["size"].mean().to_dict()
+    return found
+
+
+def test_importance_and_insights_equal_plain_means(spark, sf0001, long_attributions):
+    want = _importances(long_attributions)
+    rows = jobs.shap_importance(spark, sf0001).collect()
+    for (model, cls), means in want.items():
+        got = sorted((r["rank"], r["feature"], r["mean_abs_shap"]) for r in rows if (r["model"], r["class"]) == (model, cls))
+        assert got == _ranked(means, 15)
+    assert len(rows) == 15 * len(want)
+    for job in (jobs.shap_insights, jobs.shap_analysis_run):
+        rows = job(spark, sf0001).collect()
+        for key in (("match", 1), ("roi", None)):
+            got = sorted((r["rank"], r["feature"], r["mean_abs_shap"]) for r in rows if r["model"] == key[0])
+            assert got == _ranked(want[key], 5)
+        assert all(r["insight"] for r in rows)
+
+
+def test_comparison_equals_plain_means(spark, sf0001, long_attributions):
+    want = _importances(long_attributions)
+    match, roi = want["match", 1], want["roi", None]
+    both = {f: (match[f] / max(match.values()) + roi[f] / max(roi.values())) / 2 for f in match}
+    rows = jobs.importance_comparison(spark, sf0001).collect()
+    assert sorted((r["rank"], r["feature"], r["combined"]) for r in rows) == _ranked(both, 12)
+    assert all(r["match_norm"] == pytest.approx(match[r["feature"]] / max(match.values())) for r in rows)
+
+
+def test_dependence_lists_the_top_features_of_every_creator(spark, sf0001, long_attributions):
+    top = [f for _, f, _ in _ranked(_importances(long_attributions)["match", 1], 3)]
+    match = long_attributions[(long_attributions["model"] == "match") & long_attributions["feature"].isin(top)]
+    want = {(r.channel_id, r.feature): (r.feature_value, pytest.approx(r.shap)) for r in match.itertuples()}
+    rows = jobs.shap_dependence(spark, sf0001).collect()
+    assert {(r["channel_id"], r["feature"]): (r["feature_value"], r["shap"]) for r in rows} == want and len(rows) == len(want)

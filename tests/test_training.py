@@ -70,3 +70,40 @@ def test_exported_trees_reproduce_mllib(spark, sf001, tmp_path):
     theirs = theirs["probability"].map(lambda v: float(v[1]))
     joined = ours.join(theirs.rename("mllib"))
     assert np.allclose(joined["match_score"], joined["mllib"], rtol=0, atol=1e-9)
+
+
+@pytest.mark.parametrize("classes", [[1], [0, 1, 2]])
+def test_round_metrics_equal_a_plain_loop(spark, classes):
+    # Made-up trees of one split each, and rows with ties.
+    draw = np.random.default_rng(8)
+    nodes = []
+    for c in classes:
+        for t in range(6):
+            cut, values = float(draw.integers(0, 9)), draw.normal(0, 0.7, 2)
+            nodes.append(("m", c, t, 0, "a" if t % 2 else "b", cut, 1, 2, 9, 1.0, None))
+            nodes += [("m", c, t, 1 + side, None, None, None, None, 4, None, float(values[side])) for side in (0, 1)]
+    table = pd.DataFrame(nodes, columns=["model", "class", "tree", "node", "feature", "threshold", "left", "right", "cover", "gain", "log_odds"])
+    rows = pd.DataFrame({"a": draw.integers(0, 9, 300), "b": draw.integers(0, 9, 300), "_label": draw.integers(0, len(classes) + (classes == [1]), 300)})
+    found = training.round_metrics(spark.createDataFrame(rows).repartition(4), ensemble.ensemble_from_pandas(table), "m", classes, ["a", "b"])
+    score, y = np.zeros((len(classes), 300)), rows["_label"].to_numpy()
+    for r in found.orderBy("round").toPandas().itertuples():
+        for i, c in enumerate(classes):
+            split, low, high = nodes[18 * i + 3 * (r.round - 1):][:3]
+            score[i] += np.where(rows[split[4]] <= split[5], low[-1], high[-1])
+        if classes == [1]:
+            apart = score[0][y == 1][:, None] - score[0][y == 0][None, :]
+            near = np.abs(apart) < 2 * training.SCORE_SPAN / training.SCORE_BINS
+            assert abs(r.metric - ((apart > 0) + (apart == 0) / 2).mean()) <= (near & (apart != 0)).mean() + 1e-9
+        else:
+            share = 1 / (1 + np.exp(-score))
+            assert r.metric == pytest.approx(-np.log(share[y, np.arange(300)] / share.sum(axis=0)).mean())
+
+
+def test_round_search_returns_its_best_round(spark, sf0001, tmp_path):
+    creators = models.stored_creators(spark, sf0001)
+    data = models.encoded_creators(spark, sf0001, creators, full=creators)
+    data = data.withColumn("fold", F.pmod(F.xxhash64("channel_id"), F.lit(2))).withColumn("_label", F.col("roi_band")).persist()
+    params = training.BoostingParams(max_rounds=4, first_rounds=4, folds=2, patience=9, max_depth=2)
+    best, curve = training.choose_rounds(data, list(FEATURE_ORDER), [0, 1, 2], params, str(tmp_path))
+    assert list(curve["round"]) == [1, 2, 3, 4] and curve.loc[curve["best"], "round"].tolist() == [best]
+    assert best == int(curve.loc[curve["metric"].idxmin(), "round"]) and (curve["metric"] > 0).all()
