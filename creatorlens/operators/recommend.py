@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # longer ones are joined by a shuffle on the join key.
 BROADCAST_REQUEST_ROWS = 200_000
 
+# What campaigns filter creators by and report of them.
+POOL_COLUMNS = ("title", "niche", "size_band", "subscriber_count", "avg_engagement_rate")
+
 ROI_LABELS = ("Low", "Medium", "High")
 
 
@@ -39,7 +42,8 @@ def campaign_condition(creator_alias: str = "c", campaign_alias: str = "k") -> C
 def campaign_pairs(serving: DataFrame, campaigns: DataFrame) -> DataFrame:
     """(campaign, creator) pairs that match; the campaign side is broadcast
     when small, so creators are not shuffled by niche (a hot niche would
-    otherwise land in one task)."""
+    otherwise land in one task).  With scored creators, pairs can be ranked where
+    they are made and only each task's best ones are shuffled."""
     k = bounded_broadcast(campaigns).alias("k")
     return serving.alias("c").join(k, campaign_condition(), "inner").select("k.campaign_id", "k.top_n", "c.*")
 

@@ -8,44 +8,50 @@ from pyspark.sql import functions as F
 from creatorlens.operators import catalog, recommend
 from creatorlens.plans.features import stored_creators
 from creatorlens.plans.models import scored_creators
-from creatorlens.session import run_folder
+from creatorlens.session import materialize, run_folder
 from creatorlens.sources import sinks
 from creatorlens.sources.tables import read_table
 
 
-def _campaign_pairs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Matching (campaign, creator) pairs with scores; creators are filtered
-    by the campaigns before they are scored."""
-    creators = stored_creators(spark, root)
-    serving = catalog.serving_creators(creators)
-    campaigns = read_table(spark, root, "campaigns")
-    matched = recommend.matching_creators(serving, campaigns)
-    scores = scored_creators(spark, root, matched)
-    pairs = recommend.campaign_pairs(serving, campaigns).join(
-        scores.select("channel_id", "match_score", "predicted_roi_band"), "channel_id"
-    )
-    return pairs, campaigns
+def scored_pool(spark: SparkSession, root: str, creators: DataFrame, campaigns: DataFrame, full: DataFrame | None = None) -> DataFrame:
+    """The serving creators that some campaign may take, each scored once, with the
+    columns that campaigns filter and report."""
+    matched = recommend.matching_creators(catalog.serving_creators(creators), campaigns)
+    # Scoring codes categories, so what campaigns need rides along under other names.
+    own = {f"own_{c}": F.col(c) for c in recommend.POOL_COLUMNS}
+    scores = scored_creators(spark, root, matched.withColumns(own), keep=["channel_id", *own], full=full)
+    return scores.select("channel_id", *(F.col(f"own_{c}").alias(c) for c in recommend.POOL_COLUMNS),
+                         "match_score", "predicted_roi_band")
+
+
+def write_campaigns(pool: DataFrame, campaigns: DataFrame, path: str) -> DataFrame:
+    """Write recommendations and summary of every campaign below ``path``; returns the
+    written recommendations."""
+    pairs = recommend.campaign_pairs(materialize(pool, "scored_pool"), campaigns)
+    sinks.write_parquet(recommend.recommendations(pairs, campaigns), f"{path}/recommendations")
+    sinks.write_parquet(recommend.campaign_summary(pairs, campaigns), f"{path}/summary")
+    return pool.sparkSession.read.parquet(f"{path}/recommendations")
 
 
 def campaign_recommendation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Top creators per campaign by match score; writes the recommendations
     and the per-campaign summary, and returns the written recommendations."""
-    pairs, campaigns = _campaign_pairs(spark, root)
-    path = out_dir or run_folder(spark, "campaigns")
-    sinks.write_parquet(recommend.recommendations(pairs, campaigns), f"{path}/recommendations")
-    sinks.write_parquet(recommend.campaign_summary(pairs, campaigns), f"{path}/summary")
-    return spark.read.parquet(f"{path}/recommendations")
+    campaigns = read_table(spark, root, "campaigns")
+    pool = scored_pool(spark, root, stored_creators(spark, root), campaigns)
+    return write_campaigns(pool, campaigns, out_dir or run_folder(spark, "campaigns"))
 
 
 def campaign_recommendation_table(spark: SparkSession, root: str) -> DataFrame:
     """The recommendations as a plan, without writing."""
-    pairs, campaigns = _campaign_pairs(spark, root)
-    return recommend.recommendations(pairs, campaigns)
+    campaigns = read_table(spark, root, "campaigns")
+    pool = scored_pool(spark, root, stored_creators(spark, root), campaigns)
+    return recommend.recommendations(recommend.campaign_pairs(pool, campaigns), campaigns)
 
 
 def campaign_summary(spark: SparkSession, root: str) -> DataFrame:
-    pairs, campaigns = _campaign_pairs(spark, root)
-    return recommend.campaign_summary(pairs, campaigns)
+    campaigns = read_table(spark, root, "campaigns")
+    pool = scored_pool(spark, root, stored_creators(spark, root), campaigns)
+    return recommend.campaign_summary(recommend.campaign_pairs(pool, campaigns), campaigns)
 
 
 def niche_leaderboard(spark: SparkSession, root: str) -> DataFrame:

@@ -71,12 +71,12 @@ def test_seed_files_of_several_deliveries(spark, tmp_path):
     first, second = (tmp_path / "seeds" / d for d in ("a b", "c"))
     (first / "crypto.csv").write_bytes(
         '\ufeff Channel_ID ,title,extra\r\n\r\nUC1,"two\r\nlines, ""quoted""",x\r\n,no id,x\r\nUC2'.encode())
-    (second / "crypto.csv").write_text("channelid,title\nUC1,later\nUC3,three\n")
+    (second / "crypto.csv").write_bytes(b"channelid,title\nUC1,later\nUC3,one\rtwo\n")
     (second / "Finance.csv").write_text("channelid,title\nUC4,four\nUC5,five,6\n")
     (second / "empty.csv").write_text("\n")
     (second / "none.csv").write_text("title\nx\n")
     out = str(tmp_path / "out")
     got = {r["channel_id"]: r["title"] for r in jobs.seed_folder_catalog(spark, str(tmp_path / "seeds"), out).collect()}
-    assert got == {"UC1": 'two\r\nlines, "quoted"', "UC2": None, "UC3": "three"}
+    assert got == {"UC1": 'two\r\nlines, "quoted"', "UC2": None, "UC3": "one\rtwo"}
     skipped = {os.path.basename(r["path"]): r["skipped"] for r in spark.read.parquet(f"{out}/skipped_files").collect()}
     assert skipped == {"Finance.csv": "more values than columns", "empty.csv": "empty", "none.csv": "no id column"}
