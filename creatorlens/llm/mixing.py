@@ -46,16 +46,17 @@ def source_targets(sizes: DataFrame, weights: list[int], share: float, most: flo
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     totals = totals.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (place % len(weights) + 1).cast("int")))
-    # From the source that fills up first: what is left for the others, by weight, decides who is full.
     totals = totals.withColumn("cap", F.col("source_size") * F.lit(float(most))).withColumn("full_at", F.col("cap") / F.col("weight"))
-    order = Window.orderBy("full_at", F.col("source").asc_nulls_last())
+    # From the sources that fill up first: what is left for the others, by weight, decides who is full.
+    steps = totals.groupBy("full_at").agg(*(F.sum(c).alias(c) for c in ("cap", "weight", "source_size")))
+    order = Window.orderBy("full_at")
     before = F.coalesce(F.sum("cap").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     left = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     total = F.sum("source_size").over(Window.partitionBy()) * F.lit(float(share))
-    totals = totals.withColumn("level", (total - before) / left)
-    level = F.min(F.when(F.col("level") < F.col("full_at"), F.struct("full_at", "level"))).over(Window.partitionBy())
-    return totals.withColumn("target", F.least("cap", F.coalesce(level["level"] * F.col("weight"), F.col("cap")))) \
-        .select("source", "source_size", "weight", "target")
+    level = steps.select("full_at", ((total - before) / left).alias("level")).where("level < full_at") \
+        .agg(F.min_by("level", "full_at")).first()[0]
+    target = F.col("cap") if level is None else F.least(F.col("cap"), F.lit(level) * F.col("weight"))
+    return totals.select("source", "source_size", "weight", target.alias("target"))
 
 
 def _running(rows: DataFrame, group: list, bucket, order: list, value) -> DataFrame:
@@ -136,16 +137,14 @@ def mixed_documents(docs: DataFrame, weights: list[int], share: float = 1.5, mos
                     id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """The mix itself, in the order of its schedule: each document once for every
     pass that takes it, with all its columns.  Where a source's target ends inside a
-    document, the text is cut after the last word taken."""
+    document, the whole document is taken if the target takes at least half of it, and
+    left out otherwise."""
     numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     sizes, parts = mix_sources(numbered, weights, share, most, id_col, text_col, source_col, "_row")
-    taken = parts.groupBy("row", "pass").agg(F.min("slot").alias("_slot"), F.sum("words").alias("_taken"))
-    taken = materialize(taken.join(sizes.select("row", "size"), "row").select(
-        F.col("row").alias("_row"), "_slot", "_taken", F.col("size").alias("_size")), "taken")
+    taken = parts.groupBy("row", "pass").agg(F.min("slot").alias("_slot"), F.sum("words").alias("taken"))
+    taken = materialize(taken.join(sizes.select("row", "size"), "row").where("2 * taken >= size").select(
+        F.col("row").alias("_row"), "_slot"), "taken")
     if taken.count() <= BROADCAST_ROWS:
         taken = F.broadcast(taken)
-    after_word = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
-    start = F.array_join(F.slice(F.split(text_col, after_word), F.lit(1), F.col("_taken").cast("int")), "")
-    return (numbered.join(taken, "_row")
-            .withColumn(text_col, F.when(F.col("_taken") < F.col("_size"), start).otherwise(F.col(text_col)))
-            .repartitionByRange("_slot", "_row").sortWithinPartitions("_slot", "_row").select(*docs.columns))
+    return (numbered.join(taken, "_row").repartitionByRange("_slot", "_row").sortWithinPartitions("_slot", "_row")
+            .select(*docs.columns))
