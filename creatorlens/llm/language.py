@@ -25,7 +25,12 @@ BUCKETS, AFFIXES, LEXICON = 1 << 16, (1, 2, 3), 3000
 #: Fitting: sequences a step, words in each, steps.
 SEQUENCES, LENGTH, STEPS = 256, 40, 250
 _SLAB = 8_000_000
-_LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and other signs that stand for numbers, such as fractions.
+_LETTER_LIKE = re.compile(r"[^\W\d_]")
+
+
+def _has_letter(text: str | None) -> bool:
+    return any(found[0].isalpha() for found in _LETTER_LIKE.finditer(text or ""))
 
 
 def _spread(hashes: np.ndarray, kind: int) -> np.ndarray:
@@ -34,6 +39,9 @@ def _spread(hashes: np.ndarray, kind: int) -> np.ndarray:
 
 class LanguageField:
     def __init__(self, texts: list[str], labels: list[str]):
+        """Texts without letters teach nothing, so a language that has no others isn't learned."""
+        usable = [_has_letter(text) for text in texts]
+        texts, labels = ([x for x, fits in zip(given, usable) if fits] for given in (texts, labels))
         self.languages = sorted(set(labels))
         count = len(self.languages)
         self.weights = np.zeros((BUCKETS, count), np.float32)
@@ -107,7 +115,7 @@ class LanguageField:
         """The language of each text and the share of its words that speak for it."""
         names = np.array([*self.languages, UNKNOWN], object)
         best, share = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        lettered = np.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], bool)
+        lettered = np.array([_has_letter(t) for t in texts.to_pylist()], bool)
         if self.languages and lettered.any():
             data, starts, ends, first = self._words(texts)
             votes = np.zeros((len(texts), len(self.languages)))
