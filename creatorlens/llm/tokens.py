@@ -23,7 +23,7 @@ _WORD_END = "</w>"
 #: Contractions, special tokens, a letter whose lower case depends on its place, and the byte used as word end.
 _SPECIAL = re.compile("['\0Σ]|<\\|")
 _SLAB = 4_000_000
-_LETTER, _NUMBER, _SPACE, _OTHER = 1, 2, 3, 4
+_LETTER, _NUMBER, _SPACE, _OTHER, _UNKNOWN = 1, 2, 3, 4, 5
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -37,9 +37,11 @@ def _byte_of_character() -> dict[str, int]:
 def _character_classes() -> np.ndarray:
     classes = np.full(0x110000, _OTHER, np.uint8)
     for code in range(0x110000):
-        kind = unicodedata.category(chr(code))[0]
-        if kind in "LN":
-            classes[code] = _LETTER if kind == "L" else _NUMBER
+        kind = unicodedata.category(chr(code))
+        if kind[0] in "LN":
+            classes[code] = _LETTER if kind[0] == "L" else _NUMBER
+        elif kind == "Cn":
+            classes[code] = _UNKNOWN
     spaces = [c for c in range(0x3001) if chr(c).isspace() and not 0x1C <= c <= 0x1F]
     classes[spaces] = _SPACE
     return classes
@@ -65,8 +67,11 @@ class TokenIds:
         self.words = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
         self.classes = _character_classes()
 
-    def _slab(self, texts: list[str]) -> list[np.ndarray]:
-        texts = [unicodedata.normalize("NFC", t).lower() + "\n" for t in texts]
+    def _exact(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _slab(self, given: list[str]) -> list[np.ndarray]:
+        texts = [unicodedata.normalize("NFC", t).lower() + "\n" for t in given]
         joined = "".join(texts)
         data = np.frombuffer(joined.encode(), np.uint8)
         kinds = self.classes[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
@@ -88,7 +93,11 @@ class TokenIds:
         size = (stop - start)[word]
         until = np.cumsum(size)
         out = ids[np.arange(until[-1]) + np.repeat(start[word] - until + size, size)]
-        return np.split(out, np.concatenate([[0], until])[row_ends[:-1]])
+        found = np.split(out, np.concatenate([[0], until])[row_ends[:-1]])
+        # Characters newer than Python's tables may be letters to the tokenizer.
+        for row in np.unique(np.searchsorted(np.cumsum([len(t) for t in texts]), np.flatnonzero(kinds == _UNKNOWN), side="right")):
+            found[row] = self._exact(given[row])
+        return found
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens added."""
@@ -96,7 +105,7 @@ class TokenIds:
         slab, size = [], 0
         for i, text in enumerate(texts):
             if self.words is None or _SPECIAL.search(text):
-                out[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+                out[i] = self._exact(text)
                 continue
             slab.append(i)
             size += len(text)

@@ -8,11 +8,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from creatorlens.llm import language, mixing, near_dedup, packing, secret_scan, toxicity
+from creatorlens.llm import language, mixing, near_dedup, packing, secret_scan, tokens, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, row string"
 
@@ -172,10 +173,36 @@ def test_mix_reaches_targets(spark):
     assert by_source["target"].sum() == pytest.approx(1.5 * rows["size"].sum())
     mixed = mixing.mixed_documents(docs, [3, 1, 2])
     assert mixed.columns == docs.columns
-    assert mixed.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == rows["taken"].sum()
+    whole = rows.merge(parts.groupBy("row", "pass").agg(F.sum("words").alias("words")).toPandas(), on="row")
+    assert mixed.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == whole.loc[2 * whole["words"] >= whole["size"], "size"].sum()
+    assert mixed.join(docs, "text", "left_anti").where("text is not null").count() == 0
     assert mixing.mixed_documents(docs.limit(0), [3, 1, 2]).count() == 0
 
 
+def _plain_targets(sizes, weights, share, most):
+    """Shares by weight, again and again, until no source gets more than it may."""
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weight = {name: weights[i % len(weights)] for i, name in enumerate(names)}
+    targets, full = {}, set()
+    while len(targets) < len(names) or full:
+        left = share * sum(sizes.values()) - sum(most * sizes[n] for n in targets)
+        free = [n for n in names if n not in targets]
+        full = {n for n in free if left * weight[n] / sum(weight[m] for m in free) > most * sizes[n]}
+        targets |= {n: most * sizes[n] for n in full}
+        if not full:
+            return targets | {n: left * weight[n] / sum(weight[m] for m in free) for n in free}
+    return targets
+
+
+@pytest.mark.parametrize("sizes", [
+    {"a": 300, "b": 100, "c": 200}, {"a": 50, "b": 400, "c": 800}, {"a": 10, "b": 500, "c": 0, None: 90}, {"x": 7},
+    {"a": 5, "b": 5, "c": 5, "d": 5, "e": 900, None: 5}])
+def test_source_targets_equal_a_plain_loop(spark, sizes):
+    rows = spark.createDataFrame([(s, n - n // 2) for s, n in sizes.items()] + [(s, n // 2) for s, n in sizes.items()], "source string, size long")
+    found = {r["source"]: r["target"] for r in mixing.source_targets(rows, [3, 1, 2], 1.5, 2).collect()}
+    assert found == pytest.approx(_plain_targets(sizes, [3, 1, 2], 1.5, 2))
+
+
 def test_packed_pieces_rebuild_every_document(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
@@ -228,6 +255,22 @@ def test_copies_take_one_place_in_the_language_sample(spark, monkeypatch):
     assert sorted(language.fit_languages(docs, F.lit(True))) == [("xx", "one"), ("xx", "three"), ("xx", "two"), ("yy", "one")]
 
 
+def test_texts_without_letters_have_no_language():
+    # Made-up labels: two languages have no text with letters.
+    field = language.LanguageField(["the house and the cat"] * 3 + ["das Haus und die Katze"] * 3 + ["", "½ 12"], ["en"] * 3 + ["de"] * 3 + ["fr", "it"])
+    found, score = field.predict(pa.array(["½ ² Ⅷ", None, "", "das Haus", "the cat"]))
+    assert found == ["und", "und", "und", "de", "en"] and list(score[:3]) == [0, 0, 0]
+    assert language.LanguageField(["", "1"], ["fr", "it"]).predict(pa.array(["word"]))[0] == ["und"]
+
+
+def test_characters_unknown_to_python_get_the_tokenizers_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, ids = Tokenizer.from_file(path), tokens.TokenIds(path)
+    # Code points of scripts that are newer than Python's Unicode tables, between ordinary words.
+    texts = ["plain words", *("a b" + chr(code) + "c " + chr(code) for code in range(0x10D40, 0x10D90)), "more plain words"]
+    assert [i.tolist() for i in ids(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(8)
     score, moves = rng.normal(size=(4, 3)), rng.normal(size=(3, 3))
