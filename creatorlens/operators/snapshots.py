@@ -19,9 +19,9 @@ RECENT_VIDEOS = 30
 def latest_per_key(df: DataFrame, key: str, order_col: str = "collected_at") -> DataFrame:
     """Keep the row with the greatest ``order_col`` per ``key``.
 
-    Written as a hash aggregate with ``max_by`` so that each map task reduces
-    its own snapshots before the shuffle (a key with many snapshots is
-    combined map-side instead of landing whole in one task).  Rows that tie on
+    ``max_by`` lets each map task reduce its own snapshots before the shuffle,
+    so a key with many snapshots doesn't land whole in one task.  As it keeps
+    text columns, Spark sorts the rows by key for it.  Rows that tie on
     (key, order_col) are identical copies, so the pick among them is free."""
     others = [c for c in df.columns if c != key]
     latest = (
