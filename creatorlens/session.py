@@ -7,6 +7,7 @@ job's output is a written table) write below the folder the cluster names in
 
 from __future__ import annotations
 
+import contextvars
 import hashlib
 import os
 import re
@@ -67,6 +68,10 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "creatorlens", job, uuid.uuid4().hex)
 
 
+#: Folders that ``materialize`` wrote for the innermost ``materialize_result`` under way.
+_PASSING: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("passing", default=None)
+
+
 def materialize(df, name: str):
     """Write ``df`` as Parquet below the session's shared checkpoint folder
     and return the table read back.
@@ -77,9 +82,33 @@ def materialize(df, name: str):
     spark = df.sparkSession
     path = run_folder(spark, name)
     df.write.mode("errorifexists").parquet(path)
+    passing = _PASSING.get()
+    if passing is not None:
+        passing.append(path)
     return spark.read.parquet(path)
 
 
+def materialize_result(spark, build, name: str):
+    """The table that ``build()`` returns, materialised, without its intermediates.
+
+    Tables that ``build`` itself materialised on the way are deleted once the result
+    is written, so a long job holds no more storage than its current step needs.
+    Nothing but the result may be read afterwards."""
+    made: list[str] = []
+    outer = _PASSING.set(made)
+    try:
+        built = build()
+        _PASSING.reset(outer)
+        outer = None
+        return materialize(built, name)
+    finally:
+        if outer is not None:
+            _PASSING.reset(outer)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def input_version(spark: SparkSession, paths: list[str]) -> str:
     """A version tag of input tables on any storage Spark reads: path, size and
     modification time of every file below them."""
