@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creatorlens.session import materialize
+from creatorlens.session import materialize, materialize_result
 
 BLOCK_WORDS = 1024
 #: Rows that one bucket of a running total holds about.
@@ -100,18 +100,18 @@ def schedule(targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.5, most: int = 2, id_col: str = "doc_id",
-                text_col: str = "text", source_col: str = "source", row_col: str | None = None,
+                text_col: str = "text", source_col: str = "source", mark_col: str | None = None,
                 block: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
-    """Two tables.  Documents: row (``row_col`` or a new number), id, text_hash,
-    size, source_size, target.  Parts: row, pass, slot, skip and words, the
+    """Two tables.  Documents: row (a new number), id, text_hash,
+    size, source_size, target and, where ``mark_col`` names a column, that as mark.  Parts: row, pass, slot, skip and words, the
     words of the row that a slot takes in one pass, after ``skip`` others.
 
     The words taken from a source sum to its target, rounded.  Rows without words
     are in no part; repeated rows and ids count as rows of their own."""
-    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
     sized = materialize(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text_hash"),
-        word_count(F.col(text_col)).alias("size"), row.alias("row")), "sizes")
+        word_count(F.col(text_col)).alias("size"), F.monotonically_increasing_id().alias("row"),
+        *([F.col(mark_col).alias("mark")] if mark_col else [])), "sizes")
     targets = source_targets(sized, weights, share, most).withColumn(
         "number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())).cast("long")).withColumn(
         "words", F.least(F.round("target"), F.col("source_size") * F.lit(most)).cast("long"))
@@ -138,13 +138,34 @@ def mixed_documents(docs: DataFrame, weights: list[int], share: float = 1.5, mos
     """The mix itself, in the order of its schedule: each document once for every
     pass that takes it, with all its columns.  Where a source's target ends inside a
     document, the whole document is taken if the target takes at least half of it, and
-    left out otherwise."""
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    sizes, parts = mix_sources(numbered, weights, share, most, id_col, text_col, source_col, "_row")
-    taken = parts.groupBy("row", "pass").agg(F.min("slot").alias("_slot"), F.sum("words").alias("taken"))
-    taken = materialize(taken.join(sizes.select("row", "size"), "row").where("2 * taken >= size").select(
-        F.col("row").alias("_row"), "_slot"), "taken")
-    if taken.count() <= BROADCAST_ROWS:
-        taken = F.broadcast(taken)
-    return (numbered.join(taken, "_row").repartitionByRange("_slot", "_row").sortWithinPartitions("_slot", "_row")
-            .select(*docs.columns))
+    left out otherwise.
+
+    Null and empty texts have no words and are left out; a null source is a source of
+    its own.  Repeated rows count as rows of their own.  ``docs`` is read more than once
+    and never copied: rows are found again by id and a hash of all columns (maps aside)."""
+    named = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))  # no name can clash with those below
+    key, text, source = (f"c{docs.columns.index(c)}" for c in (id_col, text_col, source_col))
+    named = named.withColumn("mark", F.xxhash64(*(c for c, kind in named.dtypes if "map<" not in kind)))
+
+    def chosen() -> DataFrame:
+        sizes, parts = mix_sources(named, weights, share, most, key, text, source, "mark")
+        taken = parts.groupBy("row", "pass").agg(F.min("slot").alias("slot"), F.sum("words").alias("taken"))
+        rows = sizes.groupBy("id", "mark").agg(F.count("*").alias("rows")).where("rows > 1")
+        taken = taken.join(sizes.select("row", "id", "mark", "size"), "row").where("2 * taken >= size")
+        same = taken["id"].eqNullSafe(rows["id"]) & (taken["mark"] == rows["mark"])
+        return taken.join(rows, same, "left").select(
+            taken["id"], taken["mark"].alias("taken_mark"), "slot", F.col("rows").isNotNull().alias("repeated"))
+
+    taken = materialize_result(docs.sparkSession, chosen, "taken")
+    few = taken.count() <= BROADCAST_ROWS
+    same = F.col(key).eqNullSafe(F.col("id")) & (F.col("mark") == F.col("taken_mark"))
+
+    def pick(rows: DataFrame, wanted: DataFrame, how: str = "inner") -> DataFrame:
+        return rows.join(F.broadcast(wanted) if few else wanted, same, how)
+
+    # Of equal rows, one is read and written for every slot that any of them has.
+    repeated = taken.where("repeated")
+    one_each = pick(named, repeated.select("id", "taken_mark").distinct(), "left_semi").dropDuplicates([key, "mark"])
+    mixed = pick(named, taken.where("not repeated")).union(pick(one_each, repeated))
+    return (mixed.repartitionByRange("slot", key, "mark").sortWithinPartitions("slot", key, "mark")
+            .drop("id", "taken_mark", "slot", "repeated", "mark").toDF(*docs.columns))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from creatorlens.llm.components import connected_components
 from creatorlens.llm.words import mix, span_hashes, utf8, word_bounds
-from creatorlens.session import materialize, ship_package
+from creatorlens.session import materialize, materialize_result, ship_package
 
 #: Bands and registers in each: a pair at similarity 0.8 shares no band once in 16,000 times.
 BANDS, BAND_SIZE = 32, 6
@@ -122,9 +122,9 @@ def _full_sets(words: int):
             keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
             fits = [i for i, (k, own) in enumerate(zip(keys, batch.column("set_key").to_pylist())) if k == own]
             yield pa.RecordBatch.from_arrays([
-                batch.column("node").take(pa.array(fits, pa.int64())),
+                *(batch.column(name).take(pa.array(fits, pa.int64())) for name in ("node", "in_a", "in_b")),
                 pa.array([sets[i].tobytes() for i in fits], pa.binary()),
-            ], ["node", "items"])
+            ], ["node", "in_a", "in_b", "items"])
     return run
 
 
@@ -198,18 +198,22 @@ class _Nodes:
             _keep_possible(self.percent / 100), "a long, b long, copies long, near double")
 
     def sets(self, wanted: DataFrame) -> DataFrame:
-        """The full shingle sets (node, items) of the wanted nodes, from their documents."""
-        used = materialize(wanted.distinct().join(self.nodes.select("node", "id", "set_key"), "node"), "compared")
+        """The full shingle sets (node, in_a, in_b, items) of the wanted (node, in_a, in_b), from their documents."""
+        wanted = wanted.groupBy("node").agg(F.max("in_a").alias("in_a"), F.max("in_b").alias("in_b"))
+        used = materialize(wanted.join(self.nodes.select("node", "id", "set_key"), "node"), "compared")
         if used.count() <= BROADCAST_IDS:
             used = F.broadcast(used)
-        texts = self.docs.join(used, self.docs["id"].eqNullSafe(used["id"])).select("node", "set_key", "text")
-        return materialize(texts.mapInArrow(_full_sets(self.words), "node long, items binary").dropDuplicates(["node"]), "sets")
+        texts = self.docs.join(used, self.docs["id"].eqNullSafe(used["id"])).select("node", "in_a", "in_b", "set_key", "text")
+        return materialize(texts.mapInArrow(_full_sets(self.words), "node long, in_a boolean, in_b boolean, items binary")
+                           .dropDuplicates(["node"]), "sets")
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets reach the threshold."""
-        sets = self.sets(pairs.select(F.explode(F.array("a", "b")).alias("node")))
+        ends = F.array(*(F.struct(F.col(side).alias("node"), F.lit(side == "a").alias("in_a"), F.lit(side == "b").alias("in_b"))
+                         for side in "ab"))
+        sets = self.sets(pairs.select(F.inline(ends)))
         for side in "ab":
-            pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("items").alias(f"items_{side}")), side)
+            pairs = pairs.join(sets.where(f"in_{side}").select(F.col("node").alias(side), F.col("items").alias(f"items_{side}")), side)
         return pairs.select("a", "b", "items_a", "items_b").mapInPandas(_confirm(self.percent), "a long, b long")
 
     def bridges(self, members: DataFrame) -> DataFrame:
@@ -238,7 +242,7 @@ class _Nodes:
                         lambda i: place(F.least(i, mine), F.col("cores") + F.greatest(i, mine), mine < i))))
         dealt = materialize(dealt.select("bucket", "node", "root", F.explode(blocks).alias("at")).select(
             "bucket", "node", "root", "at.*"), "blocks")
-        return (dealt.join(self.sets(dealt.select("node")), "node").groupBy("bucket", "part", "other")
+        return (dealt.join(self.sets(dealt.select("node", F.lit(True).alias("in_a"), F.lit(True).alias("in_b"))).select("node", "items"), "node").groupBy("bucket", "part", "other")
                 .applyInPandas(_bridges(self.percent), "a long, b long"))
 
 
@@ -279,7 +283,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("a <> b").distinct()), "candidates")
     best = Window.partitionBy("a").orderBy((F.col("near") < percent / 100 + 0.05), F.desc("copies"), "b")
     tried = first.withColumn("n", F.row_number().over(best)).where("n = 1").select("a", "b")
-    links = materialize(graph.links(tried), "confirmed")
+    links = materialize_result(docs.sparkSession, lambda: graph.links(tried), "confirmed")
     roots = connected_components(links, "a", "b")
 
     rooted = nodes.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
@@ -295,8 +299,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     mates = graph.possible(mates.join(known, ["a", "b"], "left_anti")).select("a", "b")
     large = buckets.join(leaders.where(F.col("members") > SMALL_BUCKET).select("bucket"), "bucket").join(rooted, "node")
-    late = materialize(graph.links(materialize(rest.union(mates), "late_candidates"))
-                       .union(graph.bridges(materialize(large.select("bucket", "node", "root", "size"), "large_buckets"))), "late")
+    late = materialize_result(docs.sparkSession, lambda: graph.links(materialize(rest.union(mates), "late_candidates")), "late").union(
+        materialize_result(docs.sparkSession, lambda: graph.bridges(
+            materialize(large.select("bucket", "node", "root", "size"), "large_buckets")), "bridges"))
     if late.take(1):
         joined = late.join(ends[0], "a").join(ends[1], "b").select("root_a", "root_b")
         merged = connected_components(joined, "root_a", "root_b").toDF("root", "top")
@@ -315,18 +320,21 @@ def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """The documents without near copies: of each group the one with the
     smallest id stays (of several rows with that id, the one whose text has the
     smallest hash, once).  Documents without words all stay."""
-    found = near_duplicates(docs, id_col, text_col, words, percent)
-    grouped = materialize(
-        found.where("size > 0").groupBy("component").agg(F.min(F.struct(id_col, "text_hash")).alias("first"),
-                                                         F.count("*").alias("rows"))
-        .where("rows > 1"), "groups")
-    mark = F.xxhash64(text_col)
-    dropped = found.where("size > 0").join(grouped, found["component"].eqNullSafe(grouped["component"])).select(
-        F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"),
-        (F.col(id_col).eqNullSafe(F.col(f"first.{id_col}")) & (F.col("text_hash") == F.col("first.text_hash"))).alias("_first"))
-    dropped = materialize(dropped.groupBy("_id", "_hash").agg(F.max("_first").alias("_first"), F.count("*").alias("_rows")),
-                          "dropped")
-    same = docs[id_col].eqNullSafe(F.col("_id")) & (mark == F.col("_hash"))
-    single = docs.join(dropped.where("not _first or _rows > 1"), same, "left_anti")
-    repeated = docs.join(dropped.where("_first and _rows > 1"), same, "left_semi").dropDuplicates([id_col, text_col])
-    return single.union(repeated)
+    named = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))  # no name can clash with those below
+    key, text = (f"c{docs.columns.index(c)}" for c in (id_col, text_col))
+
+    def extra_rows() -> DataFrame:
+        found = near_duplicates(named, key, text, words, percent).where("size > 0")
+        groups = materialize(
+            found.groupBy("component").agg(F.min(F.struct(key, "text_hash")).alias("first"), F.count("*").alias("rows"))
+            .where("rows > 1"), "groups")
+        members = found.join(groups, found["component"].eqNullSafe(groups["component"])).select(
+            F.col(key).alias("id"), "text_hash",
+            (F.col(key).eqNullSafe(F.col(f"first.{key}")) & (F.col("text_hash") == F.col("first.text_hash"))).alias("stays"))
+        return members.groupBy("id", "text_hash").agg(F.max("stays").alias("stays"), F.count("*").alias("rows"))
+
+    extra = materialize_result(docs.sparkSession, extra_rows, "dropped")
+    same = F.col(key).eqNullSafe(F.col("id")) & (F.xxhash64(text) == F.col("text_hash"))
+    single = named.join(extra.where("not stays or rows > 1"), same, "left_anti")
+    repeated = named.join(extra.where("stays and rows > 1"), same, "left_semi").dropDuplicates([key, text])
+    return single.union(repeated).toDF(*docs.columns)

@@ -179,6 +179,20 @@ def test_mix_reaches_targets(spark):
     assert mixing.mixed_documents(docs.limit(0), [3, 1, 2]).count() == 0
 
 
+def test_mix_of_repeated_rows_and_clashing_names(spark):
+    rng = np.random.default_rng(4)
+    docs = _docs(spark, [_text(rng, 40) for _ in range(6)], source=["a"] * 6)
+    docs = docs.union(docs.where("doc_id < 2")).union(docs.where("doc_id = 0"))
+    for name in ("id", "slot", "mark", "row", "_row", "_size", "size", "c0"):
+        docs = docs.withColumn(name, F.concat(F.lit(name), F.col("doc_id")))
+    # Every row is taken twice, as the targets are capped at twice the size.
+    mixed = mixing.mixed_documents(docs, [1], share=2.0)
+    assert mixed.columns == docs.columns
+    assert sorted(map(tuple, mixed.collect())) == sorted(2 * [tuple(r) for r in docs.collect()])
+    kept = near_dedup.keep_one_each(docs.withColumnRenamed("id", "_id"))
+    assert sorted((r["doc_id"], r["_id"]) for r in kept.collect()) == [(i, f"id{i}") for i in range(6)]
+
+
 def _plain_targets(sizes, weights, share, most):
     """Shares by weight, again and again, until no source gets more than it may."""
     names = sorted(sizes, key=lambda name: (name is None, name or ""))
