@@ -12,7 +12,9 @@ import base64
 import binascii
 import json
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -89,60 +91,93 @@ def _decoded(body: str) -> bytes:
     return base64.b64decode(body + "=" * (-len(body) % 4))
 
 
-def _lines(text: str, at: int, most: int) -> tuple[str, int]:
-    """Up to ``most`` base64 characters from ``at`` on, over line breaks, and where they end."""
-    parts, stop = [], at
-    while most and (part := _BASE64.match(text, at, at + most)):
-        parts.append(part[0])
-        most, stop = most - len(part[0]), part.end()
-        pause = _BREAK.match(text, stop)
-        at = pause.end() if pause else stop
-    return "".join(parts), stop
-
-
-def _sequence_size(head: bytes) -> int:
-    """Bytes of the whole structure that starts with ``head``; 0 if it can't be a private key."""
-    size = head[1] & 0x7F if head[1] & 0x80 else 0
-    start = 2 + size
-    if size > 4 or head[1] == 0x80 or head[start:start + 3] not in (b"\2\1\0", b"\2\1\1"):
+class _Encoded:
+    """The base64 characters from a place in a text on, joined over line breaks.  They are
+    gathered once for all keys that may start in them, and decoded only where asked."""
+
+    def __init__(self, text: str, start: int):
+        parts, self.offsets, self.places, size = [], [], [], 0
+        self.end = start
+        while part := _BASE64.match(text, start):
+            parts.append(part[0])
+            self.offsets.append(size)
+            self.places.append(start)
+            size, self.end = size + len(part[0]), part.end()
+            pause = _BREAK.match(text, self.end)
+            start = pause.end() if pause else self.end
+        self.body = "".join(parts)
+
+    def offset(self, place: int) -> int:
+        """Where the character at a place in the text stands among the joined ones."""
+        line = bisect_right(self.places, place) - 1
+        return self.offsets[line] + place - self.places[line]
+
+    def place(self, offset: int) -> int:
+        """The end in the text of the first ``offset`` joined characters."""
+        line = bisect_left(self.offsets, offset) - 1
+        return self.places[line] + offset - self.offsets[line]
+
+    def read(self, start: int, at: int, size: int) -> bytes:
+        """Bytes ``at`` to ``at + size`` of what is encoded from offset ``start`` on."""
+        skip = at % 3
+        return _decoded(self.body[start + at // 3 * 4:start - (at + size) // -3 * 4])[skip:skip + size]
+
+
+def _sequence_size(read: Callable[[int, int], bytes], most: int) -> int:
+    """Bytes of the structure that ``read(at, size)`` gives parts of; 0 if it is no private key
+    or longer than ``most``.  Only the heads of its fields are read."""
+    def element(at: int) -> tuple[int, int, int]:
+        head = read(at, 6)
+        size = head[1] & 0x7F if len(head) > 1 and head[1] & 0x80 else 0
+        if len(head) < 2 + size or size > 4 or head[1] == 0x80:
+            return 0, at, most + 1
+        return head[0], at + 2 + size, at + 2 + size + (int.from_bytes(head[2:2 + size], "big") if size else head[1])
+
+    _, at, whole = element(0)
+    if whole > most or read(at, 3) not in (b"\2\1\0", b"\2\1\1"):
         return 0
-    return start + (int.from_bytes(head[2:start], "big") if size else head[1])
+    at, first = at + 3, 0
+    while at < whole:
+        tag, _, at = element(at)
+        first = first or tag
+        if first not in (0x02, 0x04, 0x30) or first == 0x02 != tag:
+            return 0
+    return whole if at == whole else 0
 
 
-def _text_key_size(data: bytes) -> int:
+def _text_key_size(read: Callable[[int, int], bytes], most: int) -> int:
     """Bytes of a key in the text format; 0 if it is cut off."""
     def number():
-        return int.from_bytes(data[at:at + 4], "big")
+        return int.from_bytes(read(at, 4), "big")
 
     at = 15
     for _ in range(3):  # names of the methods and their options
         at += 4 + number()
     parts, at = number() + 1, at + 4  # the public keys and the private part
-    while parts and at < len(data):
+    while parts and at < most:
         parts, at = parts - 1, at + 4 + number()
-    return 0 if parts or at > len(data) else at
+    return 0 if parts or at > most else at
 
 
 def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of every private key in base64.  Its decoded length says where it
     ends, whatever follows it."""
-    done = 0
-    for start in (m.start() for m in _SEQUENCE_START.finditer(text)):
-        size = _sequence_size(_decoded(text[start:start + 12])) if start >= done else 0
-        if size:
-            body, stop = _lines(text, start, -(-4 * size // 3))
-            if is_private_key(_decoded(body)):
-                done = _PADDING.match(text, stop).end()
+    for pattern, measure in ((_SEQUENCE_START, _sequence_size), (_TEXT_KEY_START, _text_key_size)):
+        done, encoded = 0, None
+        for start in (m.start() for m in pattern.finditer(text)):
+            if start < done:
+                continue
+            if encoded is None or start >= encoded.end:
+                encoded = _Encoded(text, start)
+            first = encoded.offset(start)
+            size = measure(partial(encoded.read, first), (len(encoded.body) - first) * 3 // 4)
+            last = first - 4 * size // -3
+            if size and is_private_key(_decoded(encoded.body[first:last])):
+                done = _PADDING.match(text, encoded.place(last)).end()
+                yield start, done
+            elif pattern is _TEXT_KEY_START:  # a key that is cut off takes all that follows it
+                done = _PADDING.match(text, encoded.end).end()
                 yield start, done
-    done = 0
-    for start in (m.start() for m in _TEXT_KEY_START.finditer(text)):
-        if start >= done:
-            body, stop = _lines(text, start, len(text))
-            size = _text_key_size(_decoded(body))
-            if size:
-                stop = _lines(text, start, -(-4 * size // 3))[1]
-            done = _PADDING.match(text, stop).end()
-            yield start, done
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str, int]]:

@@ -5,6 +5,7 @@ import itertools
 import math
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -152,6 +153,18 @@ def test_keys_end_where_their_structure_does():
                 assert secret_scan.mask_secrets(text) == f"Key:\\n[removed]{after}", (between, after)
 
 
+def test_repeated_key_starts_are_scanned_once():
+    # Made-up starts of large keys that never come: each claims more than the text holds, half of it, or a little.
+    for size in (b"\x84\0\xff\xff\xff", b"\x83\x04\0\0", b"\x82\x04\xa4"):
+        start = b"\x30" + size + b"\2\1\0\2\x82\1\1" + b"\0"
+        start = base64.b64encode(start + b"\0" * (-len(start) % 3)).decode()
+        for between in ("", "\n"):
+            began = time.process_time()
+            text = (start * 4 + between) * (1_000_000 // len(start) // 4)
+            assert not [s for s in secret_scan.find_secrets(text) if s[2] == "private_key"]
+            assert time.process_time() - began < 10
+
+
 def test_secret_rows_keep_their_columns(spark):
     docs = _docs(spark, [None, "", "secret = abcdef1"])
     assert secret_scan.secret_spans(docs).orderBy("doc_id").select(F.size("spans")).toPandas().iloc[:, 0].tolist() == [0, 0, 1]
