@@ -6,6 +6,7 @@ import math
 import os
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -306,3 +307,14 @@ def test_forward_backward_equals_enumeration():
     want = np.array([[weight[[p[t] == c for p in paths]].sum() for c in range(3)] for t in range(4)]) / weight.sum()
     got, _ = language.forward_backward(score, moves, np.ones(4, int))
     assert np.allclose(got, want)
+
+
+def test_shingling_holds_little_beside_texts_and_sets():
+    texts = pa.array([" ".join(str(i * j) for j in range(2000)) for i in range(2000)] + [None, ""])
+    tracemalloc.start()
+    sets = near_dedup.shingle_sets(texts, 5)
+    held, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(sets) == 2002 and peak - held < 4 * texts.nbytes
+    for at in (0, 999, 1999, 2000, 2001):
+        assert (sets[at] == near_dedup.shingle_sets(texts.slice(at, 1), 5)[0]).all()

@@ -1,4 +1,5 @@
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -22,3 +23,16 @@ def test_results_stay_and_their_intermediates_go(spark):
     result = materialize_result(spark, build, "result")
     assert result.first()["total"] == 9 and before.count() == 5
     assert [os.path.exists(folder) for folder in dict.fromkeys(made)] == [True, False, False]
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString(" ").split() if "shuffle_" in name}
+
+    before = shuffle_files()
+    counts = materialize(spark.range(10_000).groupBy((F.col("id") % 7).alias("k")).count().repartition(3), "counts")
+    until = time.time() + 10
+    while shuffle_files() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffle_files() - before and counts.count() == 7
