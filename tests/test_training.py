@@ -107,3 +107,32 @@ def test_round_search_returns_its_best_round(spark, sf0001, tmp_path):
     best, curve = training.choose_rounds(data, list(FEATURE_ORDER), [0, 1, 2], params, str(tmp_path))
     assert list(curve["round"]) == [1, 2, 3, 4] and curve.loc[curve["best"], "round"].tolist() == [best]
     assert best == int(curve.loc[curve["metric"].idxmin(), "round"]) and (curve["metric"] > 0).all()
+
+
+@pytest.mark.parametrize("classes", [[1], [0, 1, 2]])
+def test_ensembles_grow_together(spark, tmp_path, classes):
+    """Few jobs a round for all folds and classes; same trees as alone, however rows are dealt."""
+    draw = np.random.default_rng(3)
+    rows = pd.DataFrame({"a": draw.normal(size=600), "b": draw.integers(0, 4, 600).astype(float), "fold": draw.integers(0, 3, 600)})
+    rows["_label"] = np.clip((rows["a"] + rows["b"] / 3 + draw.normal(0, 0.3, 600) > 0.6).astype(int) + (rows["a"] > 1), 0, len(classes) - (classes != [1]))
+    rows["channel_id"] = [f"c{i}" for i in range(600)]
+    data = spark.createDataFrame(rows)
+    params = training.BoostingParams(max_rounds=6, first_rounds=6, folds=3)
+    with training.grow_ensembles(data, ["a", "b"], classes, params) as grown:
+        tracker = spark.sparkContext.statusTracker()
+        spark.sparkContext.setJobGroup(str(tmp_path), "boosting")
+        best, curve = training.choose_rounds(data, ["a", "b"], classes, params, str(tmp_path), None, grown)
+        jobs_run = len(tracker.getJobIdsForGroup(str(tmp_path)))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert jobs_run <= 6 * params.max_depth + 3
+        name = "match" if classes == [1] else "roi"
+        for k in range(3):
+            fold = ensemble.Ensemble({(name, c): grown.trees((k, c)) for c in classes})
+            again = training.round_metrics(data.where(F.col("fold") == k), fold, name, classes, ["a", "b"]).toPandas()
+            noted = training.fold_metrics(grown, classes).query("fold == @k")
+            assert np.allclose(again.sort_values("round")["metric"].astype(float), noted["metric"])
+        together = training.fit_final(data, ["a", "b"], classes, 4, params, None, grown).toPandas()
+    alone = training.fit_final(data.repartition(3), ["a", "b"], classes, 4, params).toPandas()
+    pd.testing.assert_frame_equal(together, alone)
+    assert len(curve) == 6 and set(together["tree"]) == {0, 1, 2, 3}
+    assert curve["metric"].iloc[-1] > 0.9 if classes == [1] else curve["metric"].iloc[-1] < curve["metric"].iloc[0]
