@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creatorlens.operators import ensemble, training
+from creatorlens.operators.boosting import ALL_ROWS, Boosting
 from creatorlens.operators.features import FEATURE_ORDER
 from creatorlens.plans import models
 from creatorlens.plans import training as jobs
@@ -136,3 +137,30 @@ def test_ensembles_grow_together(spark, tmp_path, classes):
     pd.testing.assert_frame_equal(together, alone)
     assert len(curve) == 6 and set(together["tree"]) == {0, 1, 2, 3}
     assert curve["metric"].iloc[-1] > 0.9 if classes == [1] else curve["metric"].iloc[-1] < curve["metric"].iloc[0]
+
+
+def test_a_round_takes_one_job(spark, tmp_path):
+    """Trees grow in overlapping steps, and leaf values still take all earlier trees into account."""
+    draw = np.random.default_rng(5)
+    rows = pd.DataFrame({"a": draw.normal(size=900), "b": draw.integers(0, 9, 900).astype(float)})
+    rows["_label"] = (rows["a"] + rows["b"] / 5 + draw.normal(0, 0.5, 900) > 1).astype(int)
+    rows["channel_id"] = [f"c{i}" for i in range(900)]
+    params = training.BoostingParams(row_share=1.0, max_bins=16)
+    fit = (ALL_ROWS, 1)
+    with Boosting(spark.createDataFrame(rows), ["a", "b"], [fit], params) as grown:
+        spark.sparkContext.setJobGroup(str(tmp_path), "boosting")
+        grown.grow(8)
+        grown.grow(4)
+        jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(tmp_path)))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        trees = grown.trees(fit)
+    assert len(trees) == 12 and jobs_run <= 12 + params.max_depth
+    score, y = np.zeros(900), rows["_label"].to_numpy()
+    for tree in trees:
+        step, share = ensemble.evaluate_tree(tree, {f: rows[f].to_numpy() for f in ("a", "b")}, 900), 1 / (1 + np.exp(-score))
+        assert len(np.unique(step)) > 2
+        for value in np.unique(step):
+            leaf = step == value
+            assert leaf.sum() >= 20
+            assert value == pytest.approx(-0.05 * (share - y)[leaf].sum() / ((share * (1 - share))[leaf].sum() + 1), abs=1e-5)
+        score += step
