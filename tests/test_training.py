@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creatorlens.operators import ensemble, training
-from creatorlens.operators.boosting import ALL_ROWS, Boosting
+from creatorlens.operators.boosting import ALL_ROWS, Block, Boosting, Round, _sums
 from creatorlens.operators.features import FEATURE_ORDER
 from creatorlens.plans import models
 from creatorlens.plans import training as jobs
@@ -164,3 +164,26 @@ def test_a_round_takes_one_job(spark, tmp_path):
             assert leaf.sum() >= 20
             assert value == pytest.approx(-0.05 * (share - y)[leaf].sum() / ((share * (1 - share))[leaf].sum() + 1), abs=1e-5)
         score += step
+
+
+def test_each_ensemble_sees_each_row_once(spark):
+    """Rows that fit one block are shared out by ensemble, so that all cores work and few sums come back."""
+    rows = pd.DataFrame({"a": np.arange(600.0), "_label": np.arange(600) % 3, "fold": np.arange(600) % 5, "channel_id": [f"c{i}" for i in range(600)]})
+    with training.grow_ensembles(spark.createDataFrame(rows), ["a"], [0, 1, 2], training.BoostingParams()) as grown:
+        blocks = grown.first.collect()
+    assert len(blocks) > 1 and {len(b.label) for b in blocks} == {600}
+    assert sorted(i for b in blocks for i in b.fits) == list(range(18))
+
+
+@pytest.mark.parametrize("weight", [1.0, 3.5, 2.0 ** 30])
+def test_sums_are_exact_for_all_weights(weight):
+    draw = np.random.default_rng(4)
+    bins, label, chance = draw.integers(0, 8, (2, 50)).astype(np.uint8), draw.integers(0, 2, 50), 0.5
+    block = Block(bins, label, np.zeros(50, int), np.full(50, weight), np.arange(50, dtype=np.uint64), [0], np.zeros((1, 50)))
+    tree = Round(1, 2, draw)
+    (sums,) = next(_sums([(ALL_ROWS, 1)], [(tree.seed, 0, tree.feature, tree.cut)], 8, 1.0)([block]))[ALL_ROWS]
+    for f in range(2):
+        for b in range(8):
+            here = bins[f] == b
+            expected = [65536 * weight * (chance - label[here]).sum(), 65536 * weight * chance ** 2 * here.sum(), here.sum()]
+            assert sums[0, :, f, b].tolist() == expected
