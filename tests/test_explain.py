@@ -164,3 +164,16 @@ def test_dependence_lists_the_top_features_of_every_creator(spark, sf0001, long_
     want = {(r.channel_id, r.feature): (r.feature_value, pytest.approx(r.shap)) for r in match.itertuples()}
     rows = jobs.shap_dependence(spark, sf0001).collect()
     assert {(r["channel_id"], r["feature"]): (r["feature_value"], r["shap"]) for r in rows} == want and len(rows) == len(want)
+
+
+def test_attributions_of_leaves_are_computed_once():
+    """Further batches only look up what the first one needed; long paths are exact too."""
+    feats = list("abcdefgh")
+    nodes = {2 * i: (f, 0.5, 2 * i + 1, 2 * i + 2, 100 - 9 * i) for i, f in enumerate(feats)}
+    nodes |= {2 * i + 1: (0.3 * i - 1, 9) for i in range(8)} | {16: (2.0, 28)}
+    tree, rows = _tree(nodes), np.random.default_rng(2).random((6, 8))
+    ex = explain.GroupExplainer([tree], feats)
+    assert len(ex.tables) == explain.TABLE_FEATURES
+    for x, got in zip(rows, ex.explain(rows)):
+        want = explain.brute_force_shapley(tree, dict(zip(feats, x)), feats)
+        assert got == pytest.approx([want[f] for f in feats], abs=1e-12)
