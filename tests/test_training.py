@@ -1,4 +1,5 @@
 import os
+import threading
 
 import numpy as np
 import pandas as pd
@@ -187,3 +188,11 @@ def test_sums_are_exact_for_all_weights(weight):
             here = bins[f] == b
             expected = [65536 * weight * (chance - label[here]).sum(), 65536 * weight * chance ** 2 * here.sum(), here.sum()]
             assert sums[0, :, f, b].tolist() == expected
+
+
+def test_both_models_train_side_by_side(spark, sf0001, monkeypatch):
+    meeting = threading.Barrier(2, timeout=20)
+    monkeypatch.setattr(jobs, "train", lambda spark, root, kind: meeting.wait() * 0 or kind)
+    monkeypatch.setattr(jobs, "load_trained_ensemble", lambda spark, kind: (ensemble.Ensemble({(kind, 1): []}), kind))
+    found, vocab = jobs._trained_pair(spark, sf0001)
+    assert set(found.trees) == {("match", 1), ("roi", 1)} and vocab == "match"
